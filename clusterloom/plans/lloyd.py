@@ -95,14 +95,16 @@ class Model:
         return self.seeds.shape[1]
 
 
-def prepare_points(points: DataFrame, source_col: str = "dataset", identity: Sequence[str] | None = None) -> DataFrame:
-    """Selects what the engine needs, adds the row hash, checkpoints and caches the result."""
+def prepare_points(points: DataFrame, source_col: str = "dataset", identity: Sequence[str] | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Selects what the engine needs (plus ``keep``), adds the row hash, checkpoints and caches the result."""
     identity = list(identity or points.columns)
     slim = points.select(
         F.col(source_col).alias("_source"),
         F.col("point_id"),
         F.col("features"),
         F.xxhash64(*[F.col(c) for c in identity]).alias("_rh"),
+        *[F.col(c) for c in keep],
     )
     return materialize(slim).persist(StorageLevel.MEMORY_AND_DISK)
 
