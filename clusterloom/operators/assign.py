@@ -58,10 +58,15 @@ def centroid_table(spark: SparkSession, entries: Sequence[tuple]) -> DataFrame:
 def attach(points: DataFrame, table: DataFrame, source_col: str = "dataset", features: str = "features") -> DataFrame:
     """Joins points to the centroid table of their source and applies each model's id bound and width.
 
+    A model with a width sees only points holding at least that many coordinates.
+
     Adds ``_model``, ``cents`` and ``f`` (the features the model sees).
     """
     joined = points.join(F.broadcast(table), points[source_col] == table["_src"])
-    bounded = joined.where(F.col("_max_rows").isNull() | (F.col("point_id") < F.col("_max_rows")))
+    bounded = joined.where(
+        (F.col("_max_rows").isNull() | (F.col("point_id") < F.col("_max_rows")))
+        & (F.col("_dims").isNull() | (F.size(F.col(features)) >= F.col("_dims")))
+    )
     f = F.when(F.col("_dims").isNull(), F.col(features)).otherwise(F.slice(F.col(features), 1, F.col("_dims")))
     return bounded.withColumn("f", f).drop("_src", "_max_rows", "_dims")
 
