@@ -110,11 +110,20 @@ def prepare_points(points: DataFrame, source_col: str = "dataset", identity: Seq
 
 
 class LloydEngine:
-    """Runs many k-means models over one prepared point table (see :func:`prepare_points`)."""
+    """Runs many k-means models over one prepared point table (see :func:`prepare_points`).
 
-    def __init__(self, spark: SparkSession, prepared: DataFrame):
+    ``kernel`` picks how a pass labels and sums the points: ``"arrow"`` (the
+    default) runs the NumPy kernel of :mod:`clusterloom.operators.arrow_kernel`
+    on Arrow batches; ``"sql"`` uses Column expressions only.  Both emit the
+    same per-cluster partial state, merged by the same keyed aggregate.
+    """
+
+    def __init__(self, spark: SparkSession, prepared: DataFrame, kernel: str = "arrow"):
+        if kernel not in ("arrow", "sql"):
+            raise ValueError(f"unknown kernel {kernel!r}")
         self.spark = spark
         self.points = prepared
+        self.kernel = kernel
 
     # -- one pass -----------------------------------------------------------------
     def _batches(self, models: list[Model]) -> list[list[Model]]:
@@ -132,6 +141,8 @@ class LloydEngine:
 
     def _aggregate(self, models: list[Model]) -> dict[int, list]:
         """Per model index, the rows (cluster_id, n, sums, xor, low) of one assignment pass."""
+        if self.kernel == "arrow":
+            return self._aggregate_arrow(models)
         table = centroid_table(
             self.spark,
             [(m.source, i, m.max_rows, m.dims, m.centroids) for i, m in enumerate(models)],
@@ -149,6 +160,23 @@ class LloydEngine:
             out.setdefault(r["_model"], []).append(r)
         return out
 
+    def _aggregate_arrow(self, models: list[Model]) -> dict[int, list]:
+        from clusterloom.operators.arrow_kernel import PARTIAL_SCHEMA, make_kernel
+
+        width = max(m.d for m in models)
+        kernel = make_kernel([(i, m.source, m.max_rows, m.d, m.centroids) for i, m in enumerate(models)])
+        parts = self.points.select("_source", "point_id", "features", "_rh").mapInArrow(kernel, PARTIAL_SCHEMA)
+        agg = parts.groupBy("_model", "cluster_id").agg(
+            F.sum("n").alias("n"),
+            F.array(*[F.sum(F.get(F.col("sums"), i)) for i in range(width)]).alias("sums"),
+            F.bit_xor("x").alias("x"),
+            F.sum("s").alias("s"),
+        )
+        out: dict[int, list] = {}
+        for r in agg.collect():
+            out.setdefault(r["_model"], []).append(r)
+        return out
+
     def _advance(self, m: Model, rows: list) -> None:
         k, d = m.k, m.d
         old = m.centroids

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -57,12 +58,12 @@ def compare(spark_df, folder: str, sql: str, digits: int = 9) -> list[str]:
     problems = []
     if list(spark_df.columns) != names:
         problems.append(f"columns differ: {spark_df.columns} vs {names}")
-    got = sorted((tuple(canonical(x, digits) for x in r) for r in spark_df.collect()), key=rows_key)
-    want = sorted((tuple(canonical(x, digits) for x in r) for r in expected), key=rows_key)
-    if len(got) != len(want):
-        problems.append(f"row counts differ: {len(got)} vs {len(want)}")
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
+    got = Counter(tuple(canonical(x, digits) for x in r) for r in spark_df.collect())
+    want = Counter(tuple(canonical(x, digits) for x in r) for r in expected)
+    if sum(got.values()) != sum(want.values()):
+        problems.append(f"row counts differ: {sum(got.values())} vs {sum(want.values())}")
+    missing = sorted((want - got).elements(), key=rows_key)[:3]
+    extra = sorted((got - want).elements(), key=rows_key)[:3]
     if missing:
         problems.append(f"expected rows not produced: {missing}")
     if extra:
