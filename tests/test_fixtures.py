@@ -13,9 +13,19 @@ THREE_GROUPS = [
 THREE_SEEDS = [[205.0, 220.0], [5.0, 6.0], [2824.0, 2612.0]]
 
 
+KERNEL = {"name": "arrow"}
+
+
+@pytest.fixture(params=["arrow", "sql"], autouse=True)
+def kernel(request):
+    KERNEL["name"] = request.param
+    yield request.param
+    KERNEL["name"] = "arrow"
+
+
 def engine_for(spark, rows, dataset="d"):
     df = spark.createDataFrame([(dataset, pid, f) for pid, f in rows], "dataset string, point_id bigint, features array<double>")
-    return LloydEngine(spark, prepare_points(df))
+    return LloydEngine(spark, prepare_points(df), kernel=KERNEL["name"])
 
 
 def fit(spark, rows, seeds, **options):
@@ -97,7 +107,7 @@ def test_settled_fit_stops_at_exact_zero_on_shuffled_fractional_data(spark):
     df = spark.createDataFrame([("d", pid, f) for pid, f in rows], "dataset string, point_id bigint, features array<double>")
     prepared = prepare_points(df.repartition(16))
     model = Model("m", "d", np.array([r[1] for r in rows[:5]]), FitOptions(threshold=0.0))
-    LloydEngine(spark, prepared).fit([model])
+    LloydEngine(spark, prepared, kernel=KERNEL["name"]).fit([model])
     assert model.converged and model.last_shift == 0.0 and model.passes < 200
 
 
