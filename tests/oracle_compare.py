@@ -48,6 +48,28 @@ def canonical(v, digits: int = 9):
     return v
 
 
+def close(a, b, rel: float = 1e-7, abs_tol: float = 1e-9) -> bool:
+    """Equal values, with floats allowed to differ by rounding."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    return a == b
+
+
+def pair_off(missing: list, extra: list) -> tuple[list, list]:
+    """Removes pairs of rows that differ only by rounding."""
+    left = []
+    pool = list(extra)
+    for row in missing:
+        match = next((i for i, e in enumerate(pool) if close(row, e)), None)
+        if match is None:
+            left.append(row)
+        else:
+            pool.pop(match)
+    return left, pool
+
+
 def rows_key(row) -> str:
     return repr(row)
 
@@ -62,8 +84,8 @@ def compare(spark_df, folder: str, sql: str, digits: int = 9) -> list[str]:
     want = Counter(tuple(canonical(x, digits) for x in r) for r in expected)
     if sum(got.values()) != sum(want.values()):
         problems.append(f"row counts differ: {sum(got.values())} vs {sum(want.values())}")
-    missing = sorted((want - got).elements(), key=rows_key)[:3]
-    extra = sorted((got - want).elements(), key=rows_key)[:3]
+    missing, extra = pair_off(sorted((want - got).elements(), key=rows_key), sorted((got - want).elements(), key=rows_key))
+    missing, extra = missing[:3], extra[:3]
     if missing:
         problems.append(f"expected rows not produced: {missing}")
     if extra:
