@@ -139,41 +139,36 @@ class LloydEngine:
             batches.append(current)
         return batches
 
-    def _aggregate(self, models: list[Model]) -> dict[int, list]:
-        """Per model index, the rows (cluster_id, n, sums, xor, low) of one assignment pass."""
+    def pass_frame(self, models: list[Model]) -> DataFrame:
+        """The DataFrame of one pass: per (model index, cluster) the count, sums and fingerprint."""
+        width = max(m.d for m in models)
         if self.kernel == "arrow":
-            return self._aggregate_arrow(models)
+            from clusterloom.operators.arrow_kernel import PARTIAL_SCHEMA, make_kernel
+
+            kernel = make_kernel([(i, m.source, m.max_rows, m.d, m.centroids) for i, m in enumerate(models)])
+            parts = self.points.select("_source", "point_id", "features", "_rh").mapInArrow(kernel, PARTIAL_SCHEMA)
+            return parts.groupBy("_model", "cluster_id").agg(
+                F.sum("n").alias("n"),
+                F.array(*[F.sum(F.get(F.col("sums"), i)) for i in range(width)]).alias("sums"),
+                F.bit_xor("x").alias("x"),
+                F.sum("s").alias("s"),
+            )
         table = centroid_table(
             self.spark,
             [(m.source, i, m.max_rows, m.dims, m.centroids) for i, m in enumerate(models)],
         )
-        width = max(m.d for m in models)
         labelled = with_nearest(attach(self.points, table, source_col="_source"))
-        agg = labelled.groupBy("_model", "cluster_id").agg(
+        return labelled.groupBy("_model", "cluster_id").agg(
             F.count(F.lit(1)).alias("n"),
             F.array(*element_sums("f", width)).alias("sums"),
             F.bit_xor("_rh").alias("x"),
             F.sum(F.col("_rh").bitwiseAND(_LOW_BITS)).alias("s"),
         )
-        out: dict[int, list] = {}
-        for r in agg.collect():
-            out.setdefault(r["_model"], []).append(r)
-        return out
-
-    def _aggregate_arrow(self, models: list[Model]) -> dict[int, list]:
-        from clusterloom.operators.arrow_kernel import PARTIAL_SCHEMA, make_kernel
 
-        width = max(m.d for m in models)
-        kernel = make_kernel([(i, m.source, m.max_rows, m.d, m.centroids) for i, m in enumerate(models)])
-        parts = self.points.select("_source", "point_id", "features", "_rh").mapInArrow(kernel, PARTIAL_SCHEMA)
-        agg = parts.groupBy("_model", "cluster_id").agg(
-            F.sum("n").alias("n"),
-            F.array(*[F.sum(F.get(F.col("sums"), i)) for i in range(width)]).alias("sums"),
-            F.bit_xor("x").alias("x"),
-            F.sum("s").alias("s"),
-        )
+    def _aggregate(self, models: list[Model]) -> dict[int, list]:
+        """Per model index, the rows (cluster_id, n, sums, xor, low) of one assignment pass."""
         out: dict[int, list] = {}
-        for r in agg.collect():
+        for r in self.pass_frame(models).collect():
             out.setdefault(r["_model"], []).append(r)
         return out
 
