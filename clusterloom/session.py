@@ -63,10 +63,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint in the shared work folder.
 
     Losing an executor afterwards recomputes from the checkpoint files rather
-    than from the whole plan, and the plan of later passes stays small.
+    than from the whole plan, and the plan of later passes stays small.  The
+    input is persisted while the checkpoint is written, so the plan runs once
+    rather than once for the count and again for the files.
     """
+    from pyspark import StorageLevel
+
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

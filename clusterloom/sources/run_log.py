@@ -57,7 +57,11 @@ def run_records(lines: DataFrame) -> DataFrame:
 
 def ingest_run_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed run records and the rejected non-blank lines with a reason."""
-    parsed = parse_run_log(distinct_log_lines(lines))
+    return split_parsed(parse_run_log(distinct_log_lines(lines)))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid records and rejected non-blank lines of already parsed log lines."""
     records = parsed.where(~F.col("blank") & F.col("reason").isNull()).select(*RECORD_COLUMNS, "written_at")
     rejects = parsed.where(~F.col("blank") & F.col("reason").isNotNull()).select("host", "line_no", "line", "reason", "written_at")
     return records, rejects
