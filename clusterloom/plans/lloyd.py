@@ -242,10 +242,8 @@ class LloydEngine:
         for m in usable:
             m.sizes = np.zeros(m.k, dtype=np.int64)
         for batch in self._batches(usable):
-            table = centroid_table(self.spark, [(m.source, i, m.max_rows, m.dims, m.centroids) for i, m in enumerate(batch)])
-            counts = with_nearest(attach(self.points, table, source_col="_source")).groupBy("_model", "cluster_id").count()
-            for r in counts.collect():
-                batch[r["_model"]].sizes[r["cluster_id"]] = r["count"]
+            for r in self.pass_frame(batch).select("_model", "cluster_id", "n").collect():
+                batch[r["_model"]].sizes[r["cluster_id"]] = r["n"]
         return models
 
     def labels(self, models: list[Model]) -> DataFrame:
