@@ -46,11 +46,16 @@ def _rows(batch: pa.RecordBatch):
     return src, ids, rh, offsets[:-1], lengths, values
 
 
-def make_kernel(models: list[tuple]):
-    """A ``mapInArrow`` function for ``models``: tuples ``(index, source, max_rows, dims, centroids)``."""
-    prepared = [(i, src, mr, dims, np.asarray(c, dtype=np.float64)) for i, src, mr, dims, c in models]
+def make_kernel(models):
+    """A ``mapInArrow`` function for ``models``: tuples ``(index, source, max_rows, dims, centroids)``.
+
+    ``models`` may be a Spark broadcast variable holding that list, so that the
+    centroids are shipped once per executor rather than with every task.
+    """
 
     def kernel(batches):
+        listed = models.value if hasattr(models, "value") else models
+        prepared = [(i, src, mr, dims, np.asarray(c, dtype=np.float64)) for i, src, mr, dims, c in listed]
         for batch in batches:
             if batch.num_rows == 0:
                 continue

@@ -145,7 +145,11 @@ class LloydEngine:
         if self.kernel == "arrow":
             from clusterloom.operators.arrow_kernel import PARTIAL_SCHEMA, make_kernel
 
-            kernel = make_kernel([(i, m.source, m.max_rows, m.d, m.centroids) for i, m in enumerate(models)])
+            self._release()
+            self._shared = self.spark.sparkContext.broadcast(
+                [(i, m.source, m.max_rows, m.d, m.centroids.tolist()) for i, m in enumerate(models)]
+            )
+            kernel = make_kernel(self._shared)
             parts = self.points.select("_source", "point_id", "features", "_rh").mapInArrow(kernel, PARTIAL_SCHEMA)
             return parts.groupBy("_model", "cluster_id").agg(
                 F.sum("n").alias("n"),
@@ -168,10 +172,19 @@ class LloydEngine:
     def _aggregate(self, models: list[Model]) -> dict[int, list]:
         """Per model index, the rows (cluster_id, n, sums, xor, low) of one assignment pass."""
         out: dict[int, list] = {}
-        for r in self.pass_frame(models).collect():
-            out.setdefault(r["_model"], []).append(r)
+        try:
+            for r in self.pass_frame(models).collect():
+                out.setdefault(r["_model"], []).append(r)
+        finally:
+            self._release()
         return out
 
+    def _release(self) -> None:
+        shared = getattr(self, "_shared", None)
+        if shared is not None:
+            shared.unpersist()
+            self._shared = None
+
     def _advance(self, m: Model, rows: list) -> None:
         k, d = m.k, m.d
         old = m.centroids
@@ -242,8 +255,11 @@ class LloydEngine:
         for m in usable:
             m.sizes = np.zeros(m.k, dtype=np.int64)
         for batch in self._batches(usable):
-            for r in self.pass_frame(batch).select("_model", "cluster_id", "n").collect():
-                batch[r["_model"]].sizes[r["cluster_id"]] = r["n"]
+            try:
+                for r in self.pass_frame(batch).select("_model", "cluster_id", "n").collect():
+                    batch[r["_model"]].sizes[r["cluster_id"]] = r["n"]
+            finally:
+                self._release()
         return models
 
     def labels(self, models: list[Model]) -> DataFrame:
