@@ -3,9 +3,11 @@
 Every function takes a streaming DataFrame (for example ``readStream`` over a
 landing folder of Parquet files) and output and checkpoint folders, and starts
 the streaming queries.  Results go to file sinks, which with a checkpoint are
-exactly-once: stopping a query at any point and starting it again with the
-same checkpoint gives the same final tables, and a repeated delivery adds
-nothing because duplicates are dropped by keyed state.
+exactly-once, or through ``foreachBatch`` to tables whose readers take each
+key's latest batch, so that a replayed batch changes nothing.  Stopping a query
+at any point and starting it again with the same checkpoint gives the same
+final tables, and a repeated delivery adds nothing because keys are held in
+state.
 
 The de-duplication state keeps every key seen, since late rows must still
 count however late they are.  On a cluster, run these with the RocksDB state
@@ -35,23 +37,43 @@ def _sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: b
     return writer.outputMode("append").start()
 
 
-def classified_point_lines(stream: DataFrame) -> DataFrame:
-    """Point lines once per (path, line_no), each classified as blank, valid or rejected."""
-    once = stream.dropDuplicates(["path", "line_no"])
-    return point_text.classify_exact_width(point_text.parse_point_lines(once))
-
-
 def ingest_point_lines(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Appends valid lines to ``out/points`` and rejected lines with a reason to ``out/quarantine``."""
-    classified = classified_point_lines(stream)
-    points = classified.where(F.col("status") == "valid").select(
-        "path", "line_no", "point_id", F.col("values").alias("features")
-    )
-    rejects = classified.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason", "landed_at")
-    return [
-        _sink(points, os.path.join(out, "points"), os.path.join(checkpoint, "points"), "point_lines_valid", available_now),
-        _sink(rejects, os.path.join(out, "quarantine"), os.path.join(checkpoint, "quarantine"), "point_lines_rejected", available_now),
-    ]
+    """Keeps the typed point table and the quarantine of one stream of point lines.
+
+    Per (path, line_no) the smallest line text seen so far is kept as running
+    state, so the winner among differing copies does not depend on arrival
+    order.  Every micro-batch appends the keys it changed, classified, to
+    ``out/changes`` tagged with the batch id; :func:`ingested_point_lines`
+    reads the latest entry of each key.  A replayed batch appends the same rows
+    again, which changes nothing.
+    """
+    spark = stream.sparkSession
+    changes = AppendTable(spark, os.path.join(out, "changes"))
+    keyed = stream.groupBy("path", "line_no").agg(F.min("line").alias("line"), F.min("landed_at").alias("landed_at"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        classified = point_text.classify_exact_width(point_text.parse_point_lines(batch))
+        changes.append(
+            classified.select(
+                "path", "line_no", "line", "landed_at", "status", "reason", "point_id",
+                F.col("values").alias("features"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+        )
+
+    writer = keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return [writer.queryName("point_lines").start()]
+
+
+def ingested_point_lines(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The current typed points and quarantine written by :func:`ingest_point_lines`."""
+    changes = spark.read.parquet(os.path.join(out, "changes"))
+    latest = changes.groupBy("path", "line_no").agg(
+        F.max_by(F.struct("status", "reason", "line", "point_id", "features"), "batch_id").alias("c")
+    ).select("path", "line_no", "c.*")
+    points = latest.where(F.col("status") == "valid").select("path", "line_no", "point_id", "features")
+    quarantine = latest.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
+    return points, quarantine
 
 
 def ingest_run_log(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
