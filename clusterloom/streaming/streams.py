@@ -77,18 +77,40 @@ def ingested_point_lines(spark: SparkSession, out: str) -> tuple[DataFrame, Data
 
 
 def ingest_run_log(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Appends parsed run records to ``out/records`` and unparsable lines to ``out/quarantine``.
+    """Keeps the typed run-log table and the quarantine of one stream of run-log lines.
 
-    The first delivery of a (host, line_no) wins; with the stream in write
-    order that is the earliest written copy.
+    Per (host, line_no) the earliest written copy (ties: smallest text) is kept
+    as running state, whatever the arrival order.  Every micro-batch appends the
+    keys it changed, parsed, to ``out/changes`` tagged with the batch id;
+    :func:`ingested_run_log` reads the latest entry of each key.
     """
-    parsed = run_log.parse_run_log(stream.dropDuplicates(["host", "line_no"]))
-    records = parsed.where(~F.col("blank") & F.col("reason").isNull()).select(*run_log.RECORD_COLUMNS, "written_at")
-    rejects = parsed.where(~F.col("blank") & F.col("reason").isNotNull()).select("host", "line_no", "line", "reason", "written_at")
-    return [
-        _sink(records, os.path.join(out, "records"), os.path.join(checkpoint, "records"), "run_log_records", available_now),
-        _sink(rejects, os.path.join(out, "quarantine"), os.path.join(checkpoint, "quarantine"), "run_log_rejected", available_now),
-    ]
+    spark = stream.sparkSession
+    changes = AppendTable(spark, os.path.join(out, "changes"))
+    first = F.min(F.struct(F.col("written_at").alias("written_at"), F.col("line").alias("line"))).alias("first")
+    keyed = stream.groupBy("host", "line_no").agg(first).select("host", "line_no", "first.line", "first.written_at")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        parsed = run_log.parse_run_log(batch)
+        changes.append(
+            parsed.select(*run_log.RECORD_COLUMNS, "written_at", "line", "blank", "reason",
+                          F.lit(batch_id).cast("bigint").alias("batch_id"))
+        )
+
+    writer = keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return [writer.queryName("run_log").start()]
+
+
+def ingested_run_log(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The current run records and quarantined lines written by :func:`ingest_run_log`."""
+    changes = spark.read.parquet(os.path.join(out, "changes"))
+    fields = [c for c in run_log.RECORD_COLUMNS if c not in ("host", "line_no")]
+    latest = changes.groupBy("host", "line_no").agg(
+        F.max_by(F.struct(*fields, "written_at", "line", "blank", "reason"), "batch_id").alias("c")
+    ).select("host", "line_no", "c.*")
+    records = latest.where(~F.col("blank") & F.col("reason").isNull()).select(*run_log.RECORD_COLUMNS, "written_at")
+    rejects = latest.where(~F.col("blank") & F.col("reason").isNotNull()).select("host", "line_no", "line", "reason", "written_at")
+    return records, rejects
 
 
 def labelled_points(stream: DataFrame, dataset: str, centroids) -> DataFrame:
