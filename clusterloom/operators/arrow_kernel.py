@@ -55,21 +55,29 @@ def make_kernel(models):
 
     def kernel(batches):
         listed = models.value if hasattr(models, "value") else models
-        prepared = [(i, src, mr, dims, np.asarray(c, dtype=np.float64)) for i, src, mr, dims, c in listed]
+        by_source: dict = {}
+        for i, src, mr, dims, c in listed:
+            by_source.setdefault(src, []).append((i, mr, np.asarray(c, dtype=np.float64)))
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             src, ids, rh, starts, lengths, values = _rows(batch)
             out_model, out_cluster, out_n, out_sums, out_x, out_s = [], [], [], [], [], []
-            for index, source, max_rows, dims, cents in prepared:
+            sources, inverse = np.unique(src, return_inverse=True)
+            work = []
+            for position, source in enumerate(sources):
+                group = by_source.get(source)
+                if group:
+                    base = np.nonzero(inverse == position)[0]
+                    work.extend((index, max_rows, cents, base) for index, max_rows, cents in group)
+            for index, max_rows, cents, base in work:
                 k, d = cents.shape
-                mask = src == source
+                rows = base
                 if max_rows is not None:
-                    mask &= ids < max_rows
-                mask &= lengths >= d
-                if not mask.any():
+                    rows = rows[ids[rows] < max_rows]
+                rows = rows[lengths[rows] >= d]
+                if rows.size == 0:
                     continue
-                rows = np.nonzero(mask)[0]
                 x = values[starts[rows][:, None] + np.arange(d)[None, :]]
                 label = _nearest(x, cents)
                 counts = np.bincount(label, minlength=k)
