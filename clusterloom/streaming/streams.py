@@ -175,6 +175,9 @@ def run_progress_report(history: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_BUCKETS = 64
+
+
 def run_progress(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Tracks running fits from their pass history as it is written.
 
@@ -182,15 +185,25 @@ def run_progress(stream: DataFrame, out: str, checkpoint: str, available_now: bo
     the report counts each triple once, earliest write first) and writes the
     refreshed progress of the runs it touched to ``out/progress`` tagged with
     the batch id.  A run's current progress is its row from the latest batch.
+    The history is partitioned by a hash bucket of the run key, so a batch
+    re-reads only the buckets of the runs it touched, not the whole history.
     """
     spark = stream.sparkSession
-    history = AppendTable(spark, os.path.join(out, "history"))
+    history_path = os.path.join(out, "history")
     progress = AppendTable(spark, os.path.join(out, "progress"))
+    bucket = F.pmod(F.xxhash64("run_key"), F.lit(HISTORY_BUCKETS)).cast("int")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("run_key").distinct()
-        history.append(batch)
-        current = history.read().join(touched, "run_key", "left_semi")
+        tagged = batch.withColumn("_bucket", bucket)
+        touched = tagged.select("run_key", "_bucket").distinct()
+        buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
+        tagged.write.mode("append").partitionBy("_bucket").parquet(history_path)
+        current = (
+            spark.read.parquet(history_path)
+            .where(F.col("_bucket").isin(buckets))
+            .join(touched.select("run_key"), "run_key", "left_semi")
+            .drop("_bucket")
+        )
         progress.append(run_progress_report(current).withColumn("batch_id", F.lit(batch_id)))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
