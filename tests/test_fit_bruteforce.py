@@ -87,3 +87,17 @@ def test_per_dataset_fit(spark, sf001, dataset):
     assert rows[0]["passes"] == passes and rows[0]["converged"] == converged
     np.testing.assert_allclose([r["centroid"] for r in rows], c, rtol=1e-9)
     assert [r["size"] for r in rows] == np.bincount(nearest(x, c), minlength=len(c)).tolist()
+
+
+def test_sweep_cells_match_direct_fits(spark, sf001):
+    pts = usable(sf001, "blobs_d8_main")
+    rows = {(r["n_rows"], r["n_dims"], r["k"], r["repeat"]): r
+            for r in fits.kmeans_sweep(spark, sf001, row_bounds=(300, 100000), widths=(3, 8), ks=(4, 7), repeats=2).collect()}
+    assert len(rows) == 16
+    for (n, d, k, rep), row in rows.items():
+        cell = [p for p in pts if p[0] <= n - 1]
+        x = np.array([p[1][:d] for p in cell])
+        order = sorted(cell, key=lambda p: (digest(rep, p[0]), p[1]))
+        seeds = np.array([p[1][:d] for p in order[:k]])
+        c, passes, converged = lloyd(x, seeds)
+        assert (row["points"], row["passes"], row["converged"]) == (len(cell), passes, converged), (n, d, k, rep)
