@@ -85,6 +85,23 @@ def cluster_means(spark: SparkSession, folder: str, seed_file: str | None = None
     return A.cluster_means(labelled, seed.d).select(F.col("cluster_id").cast("int"), "centroid", "n")
 
 
+def cluster_cost(spark: SparkSession, folder: str, seed_file: str | None = None) -> DataFrame:
+    """Per cluster of the seed file: its point count, within-cluster sum of squared distances and
+    the mean and largest distance to the centroid; empty clusters give no row.
+
+    The sum of squares is the objective Lloyd's passes lower, so it tells how well a seeding fits.
+    The grouping has at most ``k`` keys, so each task combines its rows before the shuffle and a
+    cluster holding most of the points never becomes one task's work.
+    """
+    _, labelled = _labelled(spark, folder, seed_file)
+    return labelled.groupBy(F.col("cluster_id").cast("int").alias("cluster_id")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("distance") * F.col("distance")).alias("sse"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+
+
 def cluster_partial_sums(spark: SparkSession, folder: str, seed_file: str | None = None) -> DataFrame:
     """Per UTC day of recording and cluster: element-wise sums and the count, as mergeable state."""
     seed, labelled = _labelled(spark, folder, seed_file)
