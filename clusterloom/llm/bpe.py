@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from clusterloom.llm.words import byte_blocks
 
 #: Words whose tokens a task keeps at a time; beyond it the memory starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 #: Letters by which tokens are looked up for their possible lengths.
 HEAD = 3
 beyond_latin = regex.compile("[^\\x00-\u036F]").search
@@ -56,9 +56,6 @@ class Codec:
         self.suffix = model["end_of_word_suffix"] or ""
         self.vocabulary: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.text_of = [""] * (1 + max(*self.vocabulary.values(), *self.special.values()))
-        for token, i in {**self.vocabulary, **self.special}.items():
-            self.text_of[i] = token
         library = Tokenizer.from_str(definition)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -75,7 +72,7 @@ class Codec:
         self._forget()
 
     def _index_merges(self, merges: list[tuple[str, str]]) -> None:
-        size = len(self.text_of)
+        size = 1 + max(self.vocabulary.values())
         self.rank = {(self.vocabulary[a], self.vocabulary[b]): (i, self.vocabulary[a + b]) for i, (a, b) in enumerate(merges)}
         self.size = size
         made = np.full(size, -1, np.int64)  # the merge that makes a token; single symbols have none
@@ -208,9 +205,15 @@ class Codec:
         ids = self.tokens[np.arange(ends[-1]) + np.repeat(self.ends[number] - ends[:-1], sizes)]
         return ids, ends[np.cumsum([0, *map(len, parts)])]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' texts, with a space between two tokens."""
-        return " ".join(map(self.text_of.__getitem__, ids.tolist()))
+
+def token_texts(definition: str) -> list[str]:
+    """The text of each token id of a ``tokenizers`` file."""
+    spec = json.loads(definition)
+    tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    texts = [""] * (1 + max(tokens.values()))
+    for token, i in tokens.items():
+        texts[i] = token
+    return texts
 
 
 @cache
@@ -218,6 +221,11 @@ def _codec(definition: str) -> Codec:
     return Codec(definition)
 
 
+@cache
+def _texts(definition: str) -> list[str]:
+    return token_texts(definition)
+
+
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """All columns of ``documents`` and ``token_ids``, the ids of ``text``.
 
@@ -234,7 +242,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
         for batch in batches:
-            for first, after, _, _ in byte_blocks(batch.column(at), 4 << 20):
+            for first, after, _, _ in byte_blocks(batch.column(at), 1 << 20):
                 part = batch.slice(first, after - first)
                 ids, ends = codec.encode([t or "" for t in part.column(at).to_pylist()])
                 yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(ends.astype(np.int32), ids)], names=[*batch.schema.names, "token_ids"])
@@ -244,13 +252,13 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """All columns of ``encoded`` and ``decoded``, the text of ``token_ids``; null ids give null."""
+    """All columns of ``encoded`` and ``decoded``: the texts of ``token_ids`` with a space between two; null for null."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     @F.pandas_udf("string")
     def decode(ids):
-        codec = _codec(definition.value)
-        return ids.map(codec.decode, na_action="ignore")
+        text_of = _texts(definition.value).__getitem__
+        return ids.map(lambda x: " ".join(map(text_of, x.tolist())), na_action="ignore")
 
     return encoded.withColumn("decoded", decode("token_ids"))
