@@ -27,7 +27,9 @@ from tokenizers import Tokenizer
 from clusterloom.llm.words import byte_blocks
 
 #: Words whose tokens a task keeps at a time; beyond it the memory starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
+#: Texts decoded at a time.
+DECODED_ROWS = 256
 #: Letters by which tokens are looked up for their possible lengths.
 HEAD = 3
 beyond_latin = regex.compile("[^\\x00-\u036F]").search
@@ -242,7 +244,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
         for batch in batches:
-            for first, after, _, _ in byte_blocks(batch.column(at), 1 << 20):
+            for first, after, _, _ in byte_blocks(batch.column(at)):
                 part = batch.slice(first, after - first)
                 ids, ends = codec.encode([t or "" for t in part.column(at).to_pylist()])
                 yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(ends.astype(np.int32), ids)], names=[*batch.schema.names, "token_ids"])
@@ -255,10 +257,16 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """All columns of ``encoded`` and ``decoded``: the texts of ``token_ids`` with a space between two; null for null."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = encoded.sparkSession.sparkContext.broadcast(f.read())
+    encoded = encoded.drop("decoded")
+    at = encoded.columns.index("token_ids")
 
-    @F.pandas_udf("string")
-    def decode(ids):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_of = _texts(definition.value).__getitem__
-        return ids.map(lambda x: " ".join(map(text_of, x.tolist())), na_action="ignore")
+        for batch in batches:
+            for start in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                ids = (x.values for x in part.column(at))
+                texts = [None if x is None else " ".join(map(text_of, x.to_numpy().tolist())) for x in ids]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", decode("token_ids"))
+    return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit(None).cast("string")).schema)

@@ -170,7 +170,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
 
     read = documents.select("doc_id", let(split_words(F.col("text")), read_words).alias("d"))
-    rows = read.select("doc_id", "d.n_words", F.explode_outer("d.prints").alias("p")).select(
+    # The hashes stand in a column of their own, or each row made from one would carry them all.
+    read = read.select("doc_id", "d.n_words", "d.prints")
+    rows = read.select("doc_id", "n_words", F.explode_outer("prints").alias("p")).select(
         "doc_id", "n_words", "p.size", "p.hash", "p.place", "p.before", F.transform("p.near", lower_ascii).alias("near")
     )
     pairs = rows.join(F.broadcast(items) if n_prints <= BROADCAST_ROWS else items, ["size", "hash"], "left")

@@ -97,7 +97,7 @@ def fit(terms: np.ndarray, ends: np.ndarray, labels: np.ndarray, epochs: int = E
             sums = np.stack([np.bincount(owner, vectors[:, f], len(rows)) for f in range(FACTORS)], axis=1)
             pull = per_term[:, None] * (sums[owner] - vectors)
             bend = np.stack([np.bincount(code, pull[:, f], len(touched)) for f in range(FACTORS)], axis=1)
-            bend += decay * model.factors[touched] / len(rows)
+            bend = bend + decay * model.factors[touched] / len(rows)
             past_linear[touched] += gradient**2
             past_factors[touched] += bend**2
             model.linear[touched] -= rate * gradient / np.sqrt(past_linear[touched]) * usual[touched]

@@ -53,7 +53,7 @@ def random_odd(n: int, seed: int) -> np.ndarray:
     return mix((np.arange(n, dtype=np.uint64) + np.uint64(seed << 32)) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def byte_blocks(texts: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def byte_blocks(texts: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``most`` bytes: first row, row after the last, their bytes, and where each starts.
 
     A null counts as an empty text.  A text longer than ``most`` gets a run of its own.
