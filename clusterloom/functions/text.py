@@ -20,7 +20,7 @@ ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
 INTEGER = "^[+-]?[0-9]+\\z"
 UNSIGNED = "^[0-9]+\\z"
 DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
-NON_FINITE = "^[+-]?((?i)nan|inf|infinity)\\z"
+NON_FINITE = "^[+-]?((?i)nan|infinity)\\z"
 
 
 def _col(c) -> Column:

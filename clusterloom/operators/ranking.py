@@ -7,10 +7,9 @@ table.  The helpers here avoid that:
 * :func:`rank_within` sorts globally (range partitioning splits a large group
   across many tasks), tags rows with their position, and adds per-block offsets
   from a small table of block sizes.
-* :func:`smallest_k` keeps, per group, the ``k`` rows that sort first by a
-  uniformly distributed hash.  A filter on the hash's leading bits keeps only a
-  few candidates per group before any window runs; groups with too few
-  candidates fall back to all of their rows, so the result is exact.
+* :func:`smallest_k` keeps, per group, the ``k`` rows that sort first.  Every
+  task keeps the ``k`` first of each group it holds, and only those are shuffled
+  and ranked: one scan, no join.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 from clusterloom.session import materialize
 
 _POSITION_BITS = 33
+_LIMIT_IN_TASKS = 1000
+_PARTS = 64
 
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
@@ -45,11 +46,6 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[C
     return ranked.withColumn(rank_col, rank.cast("bigint")).drop("_rid", "_block", "_n", "_first", "_before")
 
 
-def hash_fraction(hex_digest: Column) -> Column:
-    """The leading 32 bits of a hex digest as a fraction in [0, 1); monotone in the digest."""
-    return F.conv(F.substring(hex_digest, 1, 8), 16, 10).cast("double") / F.lit(float(1 << 32))
-
-
 def smallest_k(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -57,28 +53,23 @@ def smallest_k(
     digest_col: str,
     tiebreak_cols: Sequence[Column | str] = (),
     rank_col: str = "rank",
+    most: int | None = None,
 ) -> DataFrame:
-    """Per group, the ``k`` rows with the smallest ``digest_col`` (a hex digest), then ``tiebreak_cols``.
+    """Per group, the ``k`` rows with the smallest ``digest_col``, then ``tiebreak_cols``.
 
-    ``k`` may be a number or a column of ``df`` constant within a group.  Adds a
-    1-based ``rank_col``.  Exact: candidates are cut by the digest's leading
-    bits with a wide margin, and any group with fewer candidates than it needs
-    is ranked over all of its rows.
+    ``k`` may be a number or a column of ``df`` constant within a group; ``most``
+    is then the largest ``k`` (found by a scan of that column if not given).
+    Adds a 1-based ``rank_col``.
     """
     group_cols = list(group_cols)
-    kcol = F.lit(k) if isinstance(k, int) else k
-    df = df.withColumn("_k", kcol)
-    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.max("_k").alias("_kk"))
-    need = F.least(F.col("_kk"), F.col("_n"))
-    cut = F.least(F.lit(1.0), (F.col("_kk") * 4 + 32) / F.col("_n"))
-    sized = df.join(counts.select(*group_cols, "_n", "_kk"), group_cols)
-    candidates = sized.where(hash_fraction(F.col(digest_col)) < cut)
-    found = candidates.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_c"))
-    short = counts.join(found, group_cols, "left").where(F.coalesce("_c", F.lit(0)) < need).select(*group_cols)
-    pool = candidates.join(short, group_cols, "left_anti").unionByName(sized.join(short, group_cols, "left_semi"))
-    order = Window.partitionBy(*group_cols).orderBy(F.col(digest_col), *tiebreak_cols)
-    return (
-        pool.withColumn(rank_col, F.row_number().over(order))
-        .where(F.col(rank_col) <= F.col("_kk"))
-        .drop("_k", "_n", "_kk")
-    )
+    if isinstance(k, int):
+        most = k
+    elif most is None:
+        most = df.agg(F.max(k)).first()[0] or 0
+    order = [F.col(digest_col), *tiebreak_cols]
+    if most >= _LIMIT_IN_TASKS:
+        # Spark cuts groups down in the tasks for small ranks only; parts of a group do the same for larger ones.
+        part = Window.partitionBy(*group_cols, F.pmod(F.xxhash64(digest_col), F.lit(_PARTS))).orderBy(*order)
+        df = df.withColumn("_first", F.row_number().over(part)).where(F.col("_first") <= most).drop("_first")
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
+    return ranked.where((F.col(rank_col) <= most) & (F.col(rank_col) <= (F.lit(k) if isinstance(k, int) else k)))

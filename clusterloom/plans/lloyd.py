@@ -32,7 +32,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark import StorageLevel
@@ -229,7 +229,8 @@ class LloydEngine:
             m._done = True
 
     # -- the loop -----------------------------------------------------------------
-    def fit(self, models: list[Model]) -> list[Model]:
+    def fit(self, models: list[Model], on_pass: Callable[[list[Model]], None] | None = None) -> list[Model]:
+        """Runs all models to their ends.  ``on_pass`` gets the models that a pass moved, as soon as it ends."""
         for m in models:
             m.centroids = np.array(m.seeds, dtype=np.float64, copy=True)
             m._fingerprints = [None] * m.k
@@ -248,6 +249,8 @@ class LloydEngine:
                 results = self._aggregate(batch)
                 for i, m in enumerate(batch):
                     self._advance(m, results.get(i, []))
+            if on_pass is not None:
+                on_pass([m for m in active if m.failed is None])
 
     def label_counts(self, models: list[Model]) -> list[Model]:
         """Sets ``sizes``: points per cluster under each model's current centroids."""

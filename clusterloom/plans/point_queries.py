@@ -9,9 +9,10 @@ from clusterloom.functions.text import strip_ascii_ws
 from clusterloom.functions.vectors import power_norm, without_negative_zero
 from clusterloom.operators import points as P
 from clusterloom.operators.ranking import rank_within
+from clusterloom.operators.scaling import coordinate_scales, scale_points
 from clusterloom.operators.seeding import draw_ids, lookup_vectors, sample_seeds
 from clusterloom.session import read_table
-from clusterloom.sources.tables import VersionedTable, scratch_table_path
+from clusterloom.sources.tables import VersionedTable, new_version, scratch_table_path
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +126,14 @@ def seed_lookup(spark: SparkSession, folder: str) -> DataFrame:
     looked = lookup_vectors(wanted, usable, ["dataset"], ["request_id", "cluster_id"])
     return looked.select("request_id", F.col("cluster_id").cast("int"), "point_id", "centroid")
 
+
+def standardize_points(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Every point with its coordinates scaled to mean 0 and standard deviation 1 within its dataset.
+
+    The means and deviations are written under ``out_path``, a new version for
+    each run, so that later points can be scaled alike.
+    """
+    points = P.usable_points(read_table(spark, folder, "point_vectors"))
+    out = new_version(spark, out_path or scratch_table_path(spark, "coordinate_scales"))
+    coordinate_scales(points).write.parquet(out)
+    return scale_points(points, spark.read.parquet(out)).select("dataset", "point_id", "scaled")

@@ -1,4 +1,8 @@
-"""Writing points, centroids and labels as the service's text files, and reading them back."""
+"""Writing points, centroids and labels as the service's text files, and reading them back.
+
+Each run writes a new version ``v=<n>`` under its output folder, so it can be
+repeated; the highest version replaces the earlier ones, which stay on disk.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,12 @@ from clusterloom.operators.points import usable_points
 from clusterloom.session import read_table
 from clusterloom.sources import text_formats as TF
 from clusterloom.sources.seed_text import read_seed_file
-from clusterloom.sources.tables import scratch_table_path
+from clusterloom.sources.tables import new_version, scratch_table_path
 
 
 def sink_points_text(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Writes every dataset's points as ``id,x1,...,xd`` lines, one folder per dataset, and reads them back."""
-    out = out_path or scratch_table_path(spark, "point_files")
+    out = new_version(spark, out_path or scratch_table_path(spark, "point_files"))
     points = usable_points(read_table(spark, folder, "point_vectors"))
     lines = points.select("dataset", TF.point_line().alias("value"))
     lines.write.mode("errorifexists").partitionBy("dataset").text(out)
@@ -30,7 +34,7 @@ def final_history_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_centroids_keyed(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Writes each run's final centroids as one keyed text file and reads the files back."""
-    out = out_path or scratch_table_path(spark, "keyed_centroids")
+    out = new_version(spark, out_path or scratch_table_path(spark, "keyed_centroids"))
     final = final_history_centroids(spark, folder)
     TF.write_lines(final, TF.keyed_line(), out, group="run_key", order=["cluster_id"])
     return TF.read_keyed(spark, out).select("run_key", "cluster_id", "centroid")
@@ -38,7 +42,7 @@ def sink_centroids_keyed(spark: SparkSession, folder: str, out_path: str | None
 
 def sink_centroids_list(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Writes each run's final centroids as one list file, line ``i`` holding cluster ``i``, and reads it back."""
-    out = out_path or scratch_table_path(spark, "listed_centroids")
+    out = new_version(spark, out_path or scratch_table_path(spark, "listed_centroids"))
     final = final_history_centroids(spark, folder)
     TF.write_lines(final, TF.list_line(), out, group="run_key", order=["cluster_id"])
     return TF.read_list_files(spark, out).select("run_key", "position", "centroid")
@@ -62,6 +66,6 @@ def sink_assignments_text(spark: SparkSession, folder: str, seed_file: str | Non
     sf = read_seed_file(lines, path, width=width)
     pv = read_table(spark, folder, "point_vectors").where(F.col("dataset") == sf.dataset)
     labelled = assign_to_file(usable_points(pv), sf.slots, sf.dataset)
-    out = out_path or scratch_table_path(spark, "assignments")
+    out = new_version(spark, out_path or scratch_table_path(spark, "assignments"))
     labelled.select(TF.assignment_line().alias("value")).write.mode("errorifexists").text(out)
     return TF.read_assignments(spark, out)

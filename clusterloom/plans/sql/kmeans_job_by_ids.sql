@@ -1,5 +1,5 @@
--- The id-seeded job on the large uniform file: valid lines with id below 100 and at least 7 numbers (first 7 kept),
--- seeds from the 7 ids in [0, 100) first by md5 of '42:<id>', empty clusters to the origin, at most 100 passes.
+-- The id-seeded job on the large uniform file: valid lines with at least 7 numbers (first 7 kept),
+-- seeds from the 7 ids from 0 to the largest id first by md5 of '42:<id>', empty clusters to the origin, at most 100 passes.
 WITH RECURSIVE d AS (
     SELECT path, line_no, min(line) AS line FROM point_lines WHERE path = 'landing/uniform/u_d7_large.csv' GROUP BY path, line_no
 ), t AS (
@@ -15,11 +15,11 @@ WITH RECURSIVE d AS (
             regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND coalesce(isfinite(TRY_CAST(t AS DOUBLE)), false)))
 ), pts AS (
-    SELECT path AS src, point_id, values[1:7] AS features, line_no AS recorded_at FROM v WHERE n_values >= 7 AND point_id <= 99
+    SELECT path AS src, point_id, values[1:7] AS features, line_no AS recorded_at FROM v WHERE n_values >= 7
 ), models AS (
     SELECT 'job' AS key, 'landing/uniform/u_d7_large.csv' AS src, list(centroid ORDER BY rn) AS cents FROM (
         SELECT d.rn, (SELECT min(features) FROM pts WHERE pts.point_id = d.i) AS centroid
-        FROM (SELECT i, row_number() OVER (ORDER BY md5('42:' || i)) AS rn FROM range(0, 100) r(i)) d WHERE d.rn <= 7
+        FROM (SELECT i, row_number() OVER (ORDER BY md5('42:' || i)) AS rn FROM (SELECT unnest(range(0, (SELECT max(point_id) + 1 FROM pts))) AS i) r) d WHERE d.rn <= 7
     )
 ), fit(key, src, it, cents, done, converged) AS (
     SELECT key, src, 0, cents, false, false FROM models

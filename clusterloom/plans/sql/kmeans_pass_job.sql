@@ -1,4 +1,4 @@
--- One pass on the large uniform file: valid lines with id below 1,000,000 and at least 7 numbers, labelled by the
+-- One pass on the large uniform file: valid lines with at least 7 numbers, labelled by the
 -- first accepted seed file of width 7; per slot with points, the mean and the count.
 WITH d AS (
     SELECT path, line_no, min(line) AS line FROM point_lines WHERE path = 'landing/uniform/u_d7_large.csv' GROUP BY path, line_no
@@ -65,7 +65,7 @@ FROM files f LEFT JOIN slots s USING (path)
     SELECT v.line_no, v.features, c.cluster_id,
            row_number() OVER (PARTITION BY v.line_no ORDER BY
                list_sum(list_transform(range(1, 8), lambda i: (v.features[i] - c.centroid[i]) * (v.features[i] - c.centroid[i]))), c.cluster_id) AS r
-    FROM v CROSS JOIN cents c WHERE v.point_id <= 999999
+    FROM v CROSS JOIN cents c
 )
 SELECT cluster_id, list(m ORDER BY j) AS centroid, any_value(n) AS n FROM (
     SELECT cluster_id, j, avg(features[j]) AS m, count(*) AS n FROM ranked, range(1, 8) t(j) WHERE r = 1 GROUP BY cluster_id, j

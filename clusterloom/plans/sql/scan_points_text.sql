@@ -10,7 +10,7 @@ WITH d AS (
     SELECT *, blank OR (regexp_full_match(toks[1], '[+-]?[0-9]+') AND TRY_CAST(toks[1] AS BIGINT) IS NOT NULL
               AND list_bool_and(list_transform(toks[2:], lambda t:
                     regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                    OR regexp_full_match(lower(t), '[+-]?(nan|inf|infinity)')))) AS ok
+                    OR regexp_full_match(lower(t), '[+-]?(nan|infinity)')))) AS ok
     FROM t
 ), chosen AS (
     SELECT min(path) AS path FROM (SELECT path FROM c GROUP BY path HAVING bool_and(ok))

@@ -1,4 +1,4 @@
--- Seed job on the large uniform file: the 7 ids in [0, 100) with the smallest md5 of '42:<id>', each with the
+-- Seed job on the large uniform file: the 7 ids from 0 to the largest id with the smallest md5 of '42:<id>', each with the
 -- smallest of its valid lines' first 7 numbers.
 WITH d AS (
     SELECT path, line_no, min(line) AS line FROM point_lines WHERE path = 'landing/uniform/u_d7_large.csv' GROUP BY path, line_no
@@ -16,7 +16,7 @@ WITH d AS (
             regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND coalesce(isfinite(TRY_CAST(t AS DOUBLE)), false)))
 ), drawn AS (
-    SELECT i AS point_id, row_number() OVER (ORDER BY md5('42:' || i)) - 1 AS cluster_id FROM range(0, 100) r(i)
+    SELECT i AS point_id, row_number() OVER (ORDER BY md5('42:' || i)) - 1 AS cluster_id FROM (SELECT unnest(range(0, (SELECT max(point_id) + 1 FROM v))) AS i) r
 )
 SELECT CAST(drawn.cluster_id AS INTEGER) AS cluster_id, drawn.point_id, min(v.features) AS centroid
 FROM drawn JOIN v USING (point_id) WHERE drawn.cluster_id < 7

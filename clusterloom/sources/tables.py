@@ -37,6 +37,12 @@ def has_success_marker(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next output under ``path``; it comes after all others, also those never finished."""
+    numbers = [int(name[2:]) for name in list_children(spark, path) if name.startswith("v=") and name[2:].isdigit()]
+    return os.path.join(path, f"v={max(numbers, default=-1) + 1}")
+
+
 class VersionedTable:
     """A table whose every write is a new version folder ``v=<n>`` under ``path``."""
 
@@ -59,9 +65,7 @@ class VersionedTable:
         return self.spark.read.parquet(os.path.join(self.path, f"v={vs[-1]}"))
 
     def write(self, df: DataFrame) -> DataFrame:
-        vs = self.versions()
-        nxt = (vs[-1] + 1) if vs else 0
-        target = os.path.join(self.path, f"v={nxt}")
+        target = new_version(self.spark, self.path)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["point_lines", "point_vectors", "centroid_lines", "fit_requests", "run_log_lines", "pass_history"]
+TABLES = ["point_lines", "point_vectors", "centroid_lines", "fit_requests", "fit_results", "run_log_lines", "pass_history"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
