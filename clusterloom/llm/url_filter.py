@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: A bounded sample of page keys fixes where the ranges begin; it sets their sizes only.
 SAMPLE_KEYS = 20_000
+#: Pages swept at a time, about; more pages make more ranges, not larger ones.
+RANGE_ROWS = 200_000
 
 
 def url_host(url: Column) -> Column:
@@ -93,7 +95,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", n_ra
     ignored.
     """
     spark = pages.sparkSession
-    n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = n_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), pages.count() // RANGE_ROWS)
     keyed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     keyed = keyed.withColumns({"_key": host_key(F.col("host")), "_order": F.xxhash64("page_id", "path")})
     starts = _range_starts(keyed, n_ranges)
