@@ -93,7 +93,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.FactorizationMa
     """A model fitted on the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~_held_out(F.col("doc_id")))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit_on(documents.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").select("text", "label"))
+    return toxicity.fit_on(toxicity.labelled_texts(documents, labels.withColumn("label", F.col("toxic"))))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,17 @@ def fit(terms: np.ndarray, ends: np.ndarray, labels: np.ndarray, epochs: int = E
     return model
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` and ``label`` of the documents (``doc_id``, ``text``) for at most ``sample_rows`` labels (``doc_id``, ``label``).
+
+    The labels are chosen evenly by hash before any text is read, and sent to all
+    tasks, so no text is shuffled however many documents there are.  Labels with
+    a null in either column, or without a document, are left out.
+    """
+    chosen = labels.select("doc_id", "label").dropna().orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
+    return documents.join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
 def fit_on(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
     """A model for ``text`` and ``label`` (0 or 1), fitted on at most ``sample_rows`` rows spread evenly by hash.
 

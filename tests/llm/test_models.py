@@ -110,3 +110,11 @@ def test_toxicity_of_odd_texts(spark, corpus, empty):
     assert len(rows) == len(texts) and all(0 <= r["toxicity"] <= 1 for r in rows)
     none = toxicity.fit_on(spark.createDataFrame([], "text string, label int"))
     assert toxicity.score_texts(empty, none).count() == 0
+
+
+def test_labels_are_chosen_before_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(None, "no id"), (50, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 51, 2)] + [(1, None), (None, 1), (99, 1)], "doc_id long, label int")
+    found = {tuple(r) for r in toxicity.labelled_texts(docs, labels).collect()}
+    assert found == {(f"text {i}", 0) for i in range(0, 50, 2)} | {(None, 0)}
+    assert toxicity.labelled_texts(docs, labels.where("doc_id < 50"), sample_rows=7).count() == 7
