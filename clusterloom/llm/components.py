@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clusterloom.llm.groups import with_group
 from clusterloom.session import materialize
 
 
@@ -13,6 +14,11 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with ``m``, as in :func:`_least_neighbour`; an id may have any number of neighbours."""
+    return with_group(links, ["a"], ["b"], {"m": F.min("b")}).withColumn("m", F.least("a", "m"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id of each linked id's component (``id``, ``component``).
 
@@ -30,9 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = both.join(_least_neighbour(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         larger = larger.where("a <> b").distinct()
-        smaller = larger.join(_least_neighbour(larger), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = _with_least(larger).select(F.col("b").alias("a"), F.col("m").alias("b"))
         smaller = smaller.unionByName(_least_neighbour(larger).select("a", F.col("m").alias("b")))
         links = materialize(smaller.where("a <> b").distinct())
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clusterloom.llm.groups import with_group
 from clusterloom.llm.words import let
 
 WINDOW = 3
@@ -43,8 +44,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document that repeats earlier passages, the places of the lines to remove (``doc_id``, ``lines``)."""
     windows = documents.select("doc_id", F.explode(_windows(F.split("text", "\n"))).alias("w")).select("doc_id", "w.*")
     place = F.struct("doc_id", "first")
-    repeated = windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1")
-    later = windows.join(repeated, ["h1", "h2"]).where(place > F.col("kept"))
+    repeated = with_group(windows, ["h1", "h2"], ["doc_id", "first"], {"n": F.count("*"), "kept": F.min(place)}, "n > 1")
+    later = repeated.where(place > F.col("kept"))
     return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("lines"))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterloom.llm.components import connected_components
+from clusterloom.llm.groups import with_group
 from clusterloom.llm.words import byte_blocks, hash_words, mix, random_odd
 from clusterloom.session import materialize
 
@@ -195,8 +196,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     texts = materialize(texts)
 
     banded = texts.select("text_id", F.posexplode("bands").alias("band", "hash"))
-    shared = banded.groupBy("band", "hash").agg(F.min("text_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    links = banded.join(shared, ["band", "hash"]).where("text_id <> b").select(F.col("text_id").alias("a"), "b").distinct()
+    shared = with_group(banded, ["band", "hash"], ["text_id"], {"b": F.min("text_id"), "n": F.count("*")}, "n > 1")
+    links = shared.where("text_id <> b").select(F.col("text_id").alias("a"), "b").distinct()
     groups = connected_components(links)
 
     # Blocks of about BLOCK texts; every two blocks of a group meet in one task, so each pair is compared once.

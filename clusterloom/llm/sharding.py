@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clusterloom.llm.groups import each_part, part_bit, part_of, with_group
 from clusterloom.llm.words import let
 from clusterloom.operators.ranking import rank_within
 from clusterloom.session import materialize
@@ -53,10 +54,10 @@ def _room_cut(wishes: DataFrame, room: dict[int, int]) -> dict[int, int]:
 def _propagate(units: DataFrame, links: DataFrame, n_shards: int, quota: int) -> DataFrame:
     """One round: moves each unit to the shard of most of its neighbours while that has room."""
     labels = units.select("unit", "rows", "shard")
-    votes = links.join(labels, "unit").groupBy("key", "shard").agg(F.sum("rows").alias("votes"))
-    best = votes.groupBy("key").agg(F.max(F.struct("votes", F.col("shard").alias("target"))).alias("best"))
+    votes = links.join(labels, "unit").groupBy("key", "shard").agg(F.sum("rows").alias("votes"), F.bit_or(part_bit("part")).alias("parts"))
+    best = votes.groupBy("key").agg(F.max(F.struct("votes", F.col("shard").alias("target"))).alias("best"), F.bit_or("parts").alias("parts"))
     wish = (
-        links.join(best.select("key", "best.*"), "key")
+        links.join(best.select("key", "best.*", each_part("parts").alias("part")), ["key", "part"])
         .groupBy("unit", "target")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("unit")
@@ -108,8 +109,8 @@ def shard_documents(documents: DataFrame, n_shards: int = 16, rounds: int = ROUN
     units = placed.groupBy("unit").agg(F.count("*").alias("rows"), F.first("text_key").alias("text_key"))
     units = materialize(units.withColumn("shard", F.pmod(F.xxhash64("unit"), F.lit(n_shards)).cast("int")))
     keys = copies.join(F.broadcast(many), "text_key", "left_anti").select("text_key", F.explode("keys").alias("key"))
-    common = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    links = materialize(keys.join(common, "key").join(units.select("unit", "text_key"), "text_key").select("unit", "key"))
+    common = with_group(keys, ["key"], ["text_key"], {"n": F.count("*")}, "n > 1")
+    links = materialize(common.join(units.select("unit", "text_key"), "text_key").select("unit", "key", part_of("unit").alias("part")))
     units = units.select("unit", "rows", "shard")
     for _ in range(rounds):
         units = _propagate(units, links, n_shards, quota)

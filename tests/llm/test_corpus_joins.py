@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clusterloom.llm import components, decontaminate, line_dedup, near_duplicates, sharding, url_filter
+from clusterloom.llm import components, decontaminate, groups, line_dedup, near_duplicates, sharding, url_filter
 
 
 def contamination_by_hand(texts, items, words):
@@ -126,6 +126,16 @@ def test_band_layout_reaches_the_recall():
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= near_duplicates.MOST_HASHES
 
 
+def test_groups_meet_their_results_in_many_tasks(spark):
+    rows = [("hot", i) for i in range(3000)] + [("pair", 1), ("pair", 1), ("one", 7), (None, 5), (None, 6)]
+    table = spark.createDataFrame(rows, "k string, v int")
+    found = groups.with_group(table, ["k"], ["v"], {"n": F.count("*"), "least": F.min("v")}, "n > 1")
+    expected = [("hot", i, 3000, 0) for i in range(3000)] + [("pair", 1, 2, 1)] * 2
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    parts = table.where("k = 'hot'").groupBy(groups.part_of("v")).count().collect()
+    assert len(parts) == groups.PARTS and max(p["count"] for p in parts) < 150
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
