@@ -27,6 +27,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "clu
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -65,7 +66,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Losing an executor afterwards recomputes from the checkpoint files rather
     than from the whole plan, and the plan of later passes stays small.  The
     input is persisted while the checkpoint is written, so the plan runs once
-    rather than once for the count and again for the files.
+    rather than once for the count and again for the files.  With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes the files
+    once the result is no longer referred to.
     """
     from pyspark import StorageLevel
 

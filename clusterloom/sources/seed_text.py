@@ -149,6 +149,16 @@ def _collect_file(lines: DataFrame, path: str) -> list:
     return sorted(rows.collect(), key=lambda r: r["line_no"])
 
 
+def seed_file_rows(lines: DataFrame, paths: DataFrame) -> dict[str, list]:
+    """The parsed lines of all files named in the one column of ``paths``, by path and in line order, read in one job."""
+    wanted = paths.toDF("path").distinct()
+    rows = parse_seed_lines(distinct_lines(lines.join(wanted, "path", "left_semi")))
+    files: dict[str, list] = {}
+    for r in rows.toLocalIterator():
+        files.setdefault(r["path"], []).append(r)
+    return {path: sorted(found, key=lambda r: r["line_no"]) for path, found in files.items()}
+
+
 def _header(path: str, rows: list) -> tuple[str, int, int | None]:
     if not rows:
         raise ValueError(f"seed file {path} not found")
@@ -191,7 +201,11 @@ def read_seed_file(lines: DataFrame, path: str, k: int | None = None, width: int
     absent unless ``require_all`` is set, which makes a missing slot an error.
     ``width`` checks the number of coordinates when given.
     """
-    rows = _collect_file(lines, path)
+    return first_slots(path, _collect_file(lines, path), k, width, require_all)
+
+
+def first_slots(path: str, rows: list, k: int | None = None, width: int | None = None, require_all: bool = False) -> SeedFile:
+    """As :func:`read_seed_file`, for the parsed lines of a file."""
     dataset, file_k, d = _header(path, rows)
     k = file_k if k is None else k
     slots: dict[int, list[float]] = {}
