@@ -1,9 +1,14 @@
-"""Removal of passages of three or more lines that occur earlier in the corpus.
+"""Removal of passages of three or more lines, or of over 50 words, that occur earlier in the corpus.
 
 Every three consecutive lines of a document form a window.  Windows are hashed
 and grouped over the whole corpus; each repeated window keeps its first
 occurrence, and the lines under all later ones are removed.  Windows overlap, so
 a repeated passage of any length of three lines or more is covered whole.
+
+A long passage may also stand inside one line, or be broken into lines elsewhere
+in another copy.  So runs of 27 words form windows too, wherever lines end.  They
+start at places that the words themselves fix: of every 25 consecutive word pairs
+the one with the smallest hash.  Any 51 words in common hold such a run whole.
 """
 
 from __future__ import annotations
@@ -15,7 +20,13 @@ from clusterloom.llm.groups import with_group
 from clusterloom.llm.words import let
 
 WINDOW = 3
+#: Words of the shortest passage that is found wherever its lines end.
+PASSAGE = 51
+#: Of this many word pairs squared, one starts a run; RUN words from there on lie within the passage.
+STRIDE = 5
+RUN = PASSAGE - STRIDE**2 + 1
 _SPACE = " \t\r\f\u000b"
+_PLACE = (1 << 28) - 1
 
 
 def _windows(lines: Column) -> Column:
@@ -40,43 +51,103 @@ def _windows(lines: Column) -> Column:
     return let(F.filter(numbered, lambda x: x["line"] != ""), over)
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Per document that repeats earlier passages, the places of the lines to remove (``doc_id``, ``lines``)."""
-    windows = documents.select("doc_id", F.explode(_windows(F.split("text", "\n"))).alias("w")).select("doc_id", "w.*")
+def _runs(text: Column) -> Column:
+    """Place and 128-bit hash of each chosen run of words; ``at`` is null."""
+
+    def least(hashes: Column, step: int) -> Column:
+        return F.transform(hashes, lambda h, i: F.least(h, *(F.get(hashes, i + step * j) for j in range(1, STRIDE))))
+
+    def over(hashes: Column) -> Column:
+        def run(i: Column) -> Column:
+            # Two halves of 64 bits; Column expressions copy a slice slowly, so the words are named one by one.
+            half = RUN // 2 + 1
+            return F.struct(
+                F.xxhash64(*(F.get(hashes, i + j) for j in range(half))).alias("h1"),
+                F.xxhash64(*(F.get(hashes, i + j) for j in range(half - 1, RUN))).alias("h2"),
+                i.alias("first"),
+                F.lit(None).cast("array<int>").alias("at"),
+            )
+
+        # The place in the lower bits tells equal pairs apart.
+        pairs = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)).bitwiseAND(~_PLACE).bitwiseOR(i.cast("bigint")))
+        smallest = let(pairs, lambda x: let(least(x, 1), lambda y: least(y, STRIDE)))
+        starts = F.transform(F.array_distinct(smallest), lambda x: x.bitwiseAND(_PLACE).cast("int"))
+        return F.when(F.size(hashes) >= PASSAGE, F.transform(F.filter(starts, lambda i: i + RUN <= F.size(hashes)), run))
+
+    # A split at one plain character needs no regular expression.
+    for space in _SPACE[1:] + "\n":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return let(F.transform(F.array_remove(F.split(text, " "), ""), lambda w: F.xxhash64(w)), over)
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Per document that repeats earlier passages, the places of the lines to remove and of the runs of words (``doc_id``, ``lines``, ``runs``)."""
+    none = F.array().cast("array<struct<h1:bigint,h2:bigint,first:int,at:array<int>>>")
+    both = F.concat(F.coalesce(_windows(F.split("text", "\n")), none), F.coalesce(_runs(F.col("text")), none))
+    windows = documents.select("doc_id", F.explode(both).alias("w")).select("doc_id", "w.*")
     place = F.struct("doc_id", "first")
     repeated = with_group(windows, ["h1", "h2"], ["doc_id", "first"], {"n": F.count("*"), "kept": F.min(place)}, "n > 1")
     later = repeated.where(place > F.col("kept"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("lines"))
+    return later.groupBy("doc_id").agg(
+        F.array_distinct(F.flatten(F.collect_set("at"))).alias("lines"),
+        F.sort_array(F.collect_set(F.when(F.col("at").isNull(), F.col("first")))).alias("runs"),
+    )
+
+
+def _without_runs(text: Column, runs: Column) -> Column:
+    """``text`` without the words of the runs at the sorted places ``runs``; all line ends stay."""
+
+    def marks(start: Column, i: Column) -> Column:
+        after = F.coalesce(F.get(runs, i + 1), start + RUN) - start
+        return F.concat(F.array_repeat(F.lit(True), F.least(after, F.lit(RUN))), F.array_repeat(F.lit(False), F.greatest(after - RUN, F.lit(0))))
+
+    gone = F.concat(F.array_repeat(F.lit(False), F.get(runs, F.lit(0))), F.flatten(F.transform(runs, marks)))
+    # Each piece is a word with the space before it.
+    pieces = F.split(text, f"(?<=[^{_SPACE}\n])(?=[{_SPACE}\n])")
+    cut = lambda marked: F.transform(pieces, lambda p, i: F.when(F.get(marked, i), F.regexp_replace(p, "[^\n]+", "")).otherwise(p))
+    return F.when(F.size(runs) > 0, F.array_join(let(gone, cut), "")).otherwise(text)
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` without the lines of passages that occurred earlier.
+    """``documents`` without the passages that occurred earlier.
 
     Takes ``doc_id`` and ``text``; all other columns pass through.  Adds
-    n_lines, and removed_lines: the places, from 0, of the lines taken out.
+    n_lines, and removed_lines: the places, from 0, of the lines taken out whole.
     "Earlier" is by doc_id, then by place in the text.  Lines are compared
     without outer spaces; blank lines are skipped over and never removed.  A
-    document of one or two lines is one window, so it is removed only if another
-    document consists of the same lines.  Every line removed still stands
-    somewhere earlier in the corpus.
+    document of one or two lines is one window, so its lines are removed only if
+    another document consists of the same lines or they repeat a long passage.
+
+    Words of a passage of over 50 words are also removed from within lines, up
+    to 24 words at either end of it excepted; the rest of such a line stays.
+    Passages of 27 words or more may be found, shorter ones never.  Everything
+    removed still stands somewhere earlier in the corpus.
 
     All rows are kept, also those left without a line; their text is then
     empty.  A null text stays null, with null n_lines.  Rows that repeat a
-    doc_id count as one document: the same lines are removed from each, as far
+    doc_id count as one document: the same places are removed from each, as far
     as it has them.  A null doc_id counts as the first, and its rows stay as
     they are.
     """
-    found = repeated_lines(documents).withColumnsRenamed({"doc_id": "_id", "lines": "_lines"})
+    found = repeated_passages(documents).withColumnsRenamed({"doc_id": "_id", "lines": "_lines", "runs": "_runs"})
     joined = documents.join(found, documents["doc_id"] == found["_id"], "left")
     lines = F.split("text", "\n")
-    removed = F.coalesce(F.sort_array("_lines"), F.array().cast("array<int>"))
+
+    def edit(old: Column, new: Column) -> Column:
+        blank = lambda line: F.btrim(line, F.lit(_SPACE)) == ""
+        emptied = F.filter(F.sequence(F.lit(0), F.size(old) - 1), lambda i: blank(F.get(new, i)) & ~blank(F.get(old, i)))
+        removed = F.sort_array(F.array_union("_lines", emptied))
+        return let(removed, lambda r: F.struct(r.alias("removed"), _without(new, r).alias("text")))
+
+    edited = let(lines, lambda old: let(F.split(_without_runs(F.col("text"), F.col("_runs")), "\n"), lambda new: edit(old, new)))
+    joined = joined.withColumn("_edited", F.when(F.col("_id").isNotNull() & F.col("text").isNotNull(), edited))
     return joined.withColumns(
         {
             "n_lines": F.when(F.col("text").isNotNull(), F.size(lines)),
-            "removed_lines": removed,
-            "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(let(lines, lambda x: let(removed, lambda y: _without(x, y)))),
+            "removed_lines": F.coalesce("_edited.removed", F.array().cast("array<int>")),
+            "text": F.coalesce("_edited.text", "text"),
         }
-    ).drop("_id", "_lines")
+    ).drop("_id", "_lines", "_runs", "_edited")
 
 
 def _without(lines: Column, removed: Column) -> Column:

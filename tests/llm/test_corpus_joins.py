@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,12 +51,21 @@ def test_contamination_without_items_or_documents(spark, corpus, empty):
     assert decontaminate.contamination(empty, items).count() == 0
 
 
+def runs_of(text, n):
+    words = re.findall(r"[^ \t\r\f\v\n]+", text or "")
+    return [tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
+
+
 def test_repeated_passages_keep_their_first_occurrence(spark, corpus, empty):
     docs, texts = corpus
     made = {1000001: "a\nb\n\nc\nd\nx", 1000002: "y\na\n b\nc\nd\nz", 1000003: "r\nr\nr\nr\nr", 1000004: "a\nb"}
     docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(made.items()), "doc_id long, text string"))
-    seen, gone = set(), {}
+    seen, gone, runs, long = set(), {}, set(), set()
     for doc, text in sorted((texts | made).items()):
+        for run in runs_of(text, line_dedup.RUN):
+            if run in runs:
+                long.add(doc)
+            runs.add(run)
         lines = [(i, line.strip(" \t\r\f\v")) for i, line in enumerate((text or "").split("\n"))]
         lines = [x for x in lines if x[1]]
         gone[doc] = set()
@@ -66,13 +76,38 @@ def test_repeated_passages_keep_their_first_occurrence(spark, corpus, empty):
             seen.add(window)
     for r in line_dedup.remove_repeated_lines(docs).collect():
         text = (texts | made)[r["doc_id"]]
+        if r["doc_id"] in long:  # words may be gone from within its lines, too
+            assert set(r["removed_lines"]) >= gone[r["doc_id"]]
+            continue
         assert r["removed_lines"] == sorted(gone[r["doc_id"]])
         left = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone[r["doc_id"]])
         assert r["text"] == left
     assert gone[1000002] == {1, 2, 3, 4} and gone[1000003] == {1, 2, 3, 4}
+    assert len(long) < len(texts) / 3
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_long_passages_go_wherever_their_lines_end(spark, corpus):
+    docs, texts = corpus
+    # Made-up texts: a passage of 51 words inside one line, broken over two lines, and one of 26 words.
+    passage = [f"p{i}" for i in range(51)]
+    made = {
+        1000001: "first a b " + " ".join(passage) + " c d",
+        1000002: "second\n  e  f " + " ".join(passage[:20]) + "\r\n" + " ".join(passage[20:]) + " g\nlast",
+        1000003: "third " + " ".join(passage[:26]) + " h",
+    }
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(made.items()), "doc_id long, text string"))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got[1000001] == made[1000001] and got[1000003] == made[1000003]
+    own = [w for w in got[1000002].split() if w not in passage]
+    assert own == ["second", "e", "f", "g", "last"] and len(got[1000002].split()) <= 5 + 24
+    seen = set()
+    for doc, text in sorted(got.items()):
+        own = set(runs_of(text, line_dedup.PASSAGE))
+        assert not own & seen
+        seen |= own | set(runs_of((texts | made)[doc], line_dedup.PASSAGE))
+
+
 def near_duplicates_by_hand(texts, words, similarity=0.8):
     sets = {}
     for doc, text in texts.items():
