@@ -21,9 +21,11 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: Strings to judge by entropy.  A longer run is judged in pieces, which bounds the work for each.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,200}"
+#: Strings to judge by entropy.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: A string is judged in pieces of up to 200 characters, which bounds the work for each; they overlap, so every window lies in one.
+PIECES = rf"(?=(.{{{WINDOW},200}})).{{1,{200 - WINDOW + 1}}}"
 #: Bits a character from which a window counts as random, for hexadecimal digits and for all others.
 LEAST_BITS = {"hex": 3.1, "mixed": 3.7}
 #: Harmless strings: UUIDs, dates and numbers, placeholders.
@@ -57,6 +59,11 @@ def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
 
 
 def _random(candidate: Column) -> Column:
+    """Whether some piece of the string looks random."""
+    return F.exists(F.regexp_extract_all(candidate, F.lit(PIECES), F.lit(1)), _random_piece)
+
+
+def _random_piece(candidate: Column) -> Column:
     """Whether some window of the string is as varied as a random one."""
     weigh = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1)))
     gain = lambda n: F.get(weigh, n + 1) - F.get(weigh, n)
