@@ -79,7 +79,7 @@ def _random_piece(candidate: Column) -> Column:
     least = F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), start, step, lambda s: s["least"])
     bits = math.log2(WINDOW) - least / WINDOW
     mixed = F.regexp_like(candidate, F.lit("[0-9]")) & F.regexp_like(candidate, F.lit("[A-Za-z]"))
-    enough = F.when(F.regexp_like(candidate, F.lit("^[0-9a-f]+$")), LEAST_BITS["hex"]).otherwise(LEAST_BITS["mixed"])
+    enough = F.when(F.regexp_like(candidate, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), LEAST_BITS["hex"]).otherwise(LEAST_BITS["mixed"])
     return F.when(~mixed | F.regexp_like(candidate, F.lit(ALLOWED)), False).otherwise(bits >= enough)
 
 
