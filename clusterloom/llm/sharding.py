@@ -2,8 +2,9 @@
 
 Documents that share lines are linked, equal texts most of all.  Every document
 starts in a shard given by its text.  Then, round by round, documents move to the
-shard where most of their neighbours are, as long as that shard has room; of all
-that want to move to a shard, those that gain most go first.  This puts linked
+shard where most of their neighbours are, as long as that shard has room, also
+room that others leave; of all that want to move to a shard, those that gain most
+go first.  This puts linked
 documents together, cuts few links and keeps every shard within its quota.
 
 At the end the shards get the same number of documents, to within one.  Equal
@@ -12,7 +13,10 @@ texts move as one, unless there are more copies than fit a shard.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections import Counter, defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterloom.llm.groups import each_part, part_bit, part_of, with_group
@@ -25,6 +29,10 @@ LINK_LINES = 4
 ROUNDS = 3
 #: Gains are told apart in this many steps when a shard's room is dealt out.
 GAIN_STEPS = 1024
+#: Share of its quota by which a shard may be too large between the rounds; without it, full shards could not exchange texts.
+SLACK = 0.05
+#: Votes of a line whose texts are all in one shard.
+VOTE = 1024
 #: A group of copies of more than a shard's quota by this factor is split into parts.
 PART_OF_SHARD = 4
 
@@ -36,18 +44,25 @@ def _link_keys(text: Column) -> Column:
     return let(F.sort_array(hashes), lambda h: F.slice(h, F.lit(1), F.lit(LINK_LINES)))
 
 
-def _room_cut(wishes: DataFrame, room: dict[int, int]) -> dict[int, int]:
-    """For each shard the least gain step that may still move in; ``wishes`` has target, step and rows."""
-    cut: dict[int, int] = {}
-    left = dict(room)
-    # At most one row for each shard and step.
-    for r in sorted(wishes.groupBy("target", "step").agg(F.sum("rows").alias("rows")).collect(), key=lambda r: -r["step"]):
-        shard = r["target"]
-        if left.get(shard, 0) >= r["rows"] and cut.get(shard, r["step"] + 1) >= 0:
-            left[shard] -= r["rows"]
-            cut[shard] = r["step"]
-        else:
-            left[shard] = -1
+def _room_cut(flows: list[tuple[int, int, int, int]], load: dict[int, int], quota: int) -> dict[int, int]:
+    """For each shard the least gain step that may still move in.
+
+    ``flows`` has shard, target, step and rows of all wishes to move.  All are
+    granted at first, so rows that leave a shard make room in it.  Then shards over
+    the quota refuse those that gain least, until none is over it by rows moved in.
+    """
+    size, coming, cut = Counter(load), defaultdict(lambda: defaultdict(list)), {}
+    for shard, target, step, rows in flows:
+        size[target] += rows
+        size[shard] -= rows
+        coming[target][step].append((shard, rows))
+    while over := [t for t, steps in coming.items() if steps and size[t] > quota]:
+        for target in over:
+            step = min(coming[target])
+            cut[target] = step + 1
+            for shard, rows in coming[target].pop(step):
+                size[target] -= rows
+                size[shard] += rows
     return cut
 
 
@@ -55,25 +70,32 @@ def _propagate(units: DataFrame, links: DataFrame, n_shards: int, quota: int) ->
     """One round: moves each unit to the shard of most of its neighbours while that has room."""
     labels = units.select("unit", "rows", "shard")
     votes = links.join(labels, "unit").groupBy("key", "shard").agg(F.sum("rows").alias("votes"), F.bit_or(part_bit("part")).alias("parts"))
-    best = votes.groupBy("key").agg(F.max(F.struct("votes", F.col("shard").alias("target"))).alias("best"), F.bit_or("parts").alias("parts"))
+    # A hash decides between equal shards, so that no shard is everyone's second choice.
+    choice = F.struct("votes", F.xxhash64("key", "shard").alias("tie"), F.col("shard").alias("target"))
+    best = votes.groupBy("key").agg(F.max(choice).alias("best"), F.sum("votes").alias("all"), F.bit_or("parts").alias("parts"))
+    # A line counts by the share of its texts in the shard, or common lines would outvote those that few texts share.
+    share = F.ceil(F.lit(VOTE) * F.col("best.votes") / F.col("all"))
     wish = (
-        links.join(best.select("key", "best.*", each_part("parts").alias("part")), ["key", "part"])
+        links.join(best.select("key", "best.target", "best.tie", share.alias("votes"), each_part("parts").alias("part")), ["key", "part"])
         .groupBy("unit", "target")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.sum("votes").alias("votes"), F.max("tie").alias("tie"))
         .groupBy("unit")
-        .agg(F.max(F.struct("votes", F.col("target"))).alias("w"))
+        .agg(F.max(F.struct("votes", "tie", "target")).alias("w"))
         .select("unit", "w.votes", "w.target")
     )
     # Steps follow the logarithm of the votes; the hash deals units of equal votes among the steps' fractions.
     fine = F.pmod(F.xxhash64("unit", "target"), F.lit(32)) / 32
-    step = F.least(F.floor(16 * (F.log2(F.col("votes") + 1) + fine / 4)), F.lit(GAIN_STEPS - 1)).cast("int")
-    wanted = materialize(units.join(wish, "unit", "left").withColumn("step", step))
-    moving = wanted.where("target is not null and target <> shard")
-    used = {r["shard"]: r["rows"] for r in wanted.groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
-    cut = _room_cut(moving.select("target", "step", "rows"), {s: quota - used.get(s, 0) for s in range(n_shards)})
-    least = F.get(F.array(*(F.lit(cut.get(s, GAIN_STEPS)) for s in range(n_shards))), F.col("target"))
+    step = F.least(F.floor(16 * (F.log2(F.col("votes") + 1) + fine)), F.lit(GAIN_STEPS - 1)).cast("int")
+    wanted = materialize(units.drop("bound").join(wish, "unit", "left").withColumn("step", step))
+    # Single texts without links take no room: they go wherever places are left in the end.
+    bound = F.col("target").isNotNull() | (F.col("rows") > 1)
+    load = {r["shard"]: r["rows"] for r in wanted.where(bound).groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
+    # At most one row for each two shards and step.
+    flows = wanted.where("target <> shard").groupBy("shard", "target", "step").agg(F.sum("rows").alias("rows")).collect()
+    cut = _room_cut([tuple(r) for r in flows], load, math.ceil(quota * (1 + SLACK)))
+    least = F.get(F.array(*(F.lit(cut.get(s, 0)) for s in range(n_shards))), F.col("target"))
     shard = F.when(F.col("target").isNotNull() & (F.col("step") >= least), F.col("target")).otherwise(F.col("shard"))
-    return wanted.select("unit", "rows", shard.cast("int").alias("shard"))
+    return wanted.select("unit", "rows", shard.cast("int").alias("shard"), bound.alias("bound"))
 
 
 def shard_documents(documents: DataFrame, n_shards: int = 16, rounds: int = ROUNDS) -> DataFrame:
@@ -111,18 +133,18 @@ def shard_documents(documents: DataFrame, n_shards: int = 16, rounds: int = ROUN
     keys = copies.join(F.broadcast(many), "text_key", "left_anti").select("text_key", F.explode("keys").alias("key"))
     common = with_group(keys, ["key"], ["text_key"], {"n": F.count("*")}, "n > 1")
     links = materialize(common.join(units.select("unit", "text_key"), "text_key").select("unit", "key", part_of("unit").alias("part")))
-    units = units.select("unit", "rows", "shard")
+    units = units.select("unit", "rows", "shard", F.lit(False).alias("bound"))
     for _ in range(rounds):
         units = _propagate(units, links, n_shards, quota)
 
-    return _even_out(placed.join(units.select("unit", "rows", "shard"), "unit"), n_shards, n_rows)
+    return _even_out(placed.join(units, "unit"), n_shards, n_rows)
 
 
 def _even_out(placed: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
     """Gives each shard its exact number of documents: what is over goes to the shards with room, single texts first."""
     target = [n_rows // n_shards + (s < n_rows % n_shards) for s in range(n_shards)]
-    # Large groups come first in a shard, so that those beyond its size are single texts where there are any.
-    ranked = rank_within(placed, ["shard"], [F.desc("rows"), "unit", "doc_id"], "place")
+    # Large groups come first in a shard, then linked texts, so that those beyond its size are single texts where there are any.
+    ranked = rank_within(placed, ["shard"], [F.desc("rows"), F.desc("bound"), "unit", "doc_id"], "place")
     ranked = materialize(ranked.select("doc_id", "size", "text_crc32", "shard", (F.col("place") - 1).alias("slot")))
     used = {r["shard"]: r["n"] for r in ranked.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     free, start = [], 0

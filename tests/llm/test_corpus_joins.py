@@ -197,6 +197,17 @@ def test_shards_are_even_and_keep_copies_together(spark, corpus, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("own_lines", [1])
+def test_shards_keep_linked_documents_together(spark, own_lines):
+    # Made-up documents, two of which share a line each time.
+    def text(i):
+        return "\n".join([f"a line that two documents share {i // 2}", *(f"a line of one document only {i} {n}" for n in range(own_lines))])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1600)], "doc_id long, text string")
+    shard = {r["doc_id"]: r["shard"] for r in sharding.shard_documents(docs, n_shards=8).collect()}
+    assert sum(shard[i] == shard[i + 1] for i in range(0, 1600, 2)) > 0.8 * 800
+
+
 RULES = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("block", "a.org", "/y/1"), ("allow", "com", "/z/"), ("block", "b.com", "/")]
 
 
