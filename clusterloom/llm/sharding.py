@@ -20,12 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterloom.llm.groups import each_part, part_bit, part_of, with_group
-from clusterloom.llm.words import let
 from clusterloom.operators.ranking import rank_within
 from clusterloom.session import materialize
 
-#: Lines by which a document is linked: those with the smallest hashes, which near copies have in common.
-LINK_LINES = 4
 ROUNDS = 3
 #: Gains are told apart in this many steps when a shard's room is dealt out.
 GAIN_STEPS = 1024
@@ -38,10 +35,9 @@ PART_OF_SHARD = 4
 
 
 def _link_keys(text: Column) -> Column:
-    """The smallest hashes of the text's longer lines."""
+    """The hashes of the text's longer lines."""
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(x) >= 20)
-    hashes = F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
-    return let(F.sort_array(hashes), lambda h: F.slice(h, F.lit(1), F.lit(LINK_LINES)))
+    return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
 
 
 def _room_cut(flows: list[tuple[int, int, int, int]], load: dict[int, int], quota: int) -> dict[int, int]:

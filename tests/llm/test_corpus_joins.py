@@ -197,7 +197,7 @@ def test_shards_are_even_and_keep_copies_together(spark, corpus, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
-@pytest.mark.parametrize("own_lines", [1])
+@pytest.mark.parametrize("own_lines", [1, 20])
 def test_shards_keep_linked_documents_together(spark, own_lines):
     # Made-up documents, two of which share a line each time.
     def text(i):
