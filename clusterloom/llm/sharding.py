@@ -30,8 +30,6 @@ GAIN_STEPS = 1024
 SLACK = 0.05
 #: Votes of a line whose texts are all in one shard.
 VOTE = 1024
-#: A group of copies of more than a shard's quota by this factor is split into parts.
-PART_OF_SHARD = 4
 
 
 def _link_keys(text: Column) -> Column:
@@ -94,6 +92,22 @@ def _propagate(units: DataFrame, links: DataFrame, n_shards: int, quota: int) ->
     return wanted.select("unit", "rows", shard.cast("int").alias("shard"), bound.alias("bound"))
 
 
+def _homes(large: list[tuple[int, int]], n_shards: int, most: int) -> tuple[list[tuple[int, int, list[int]]], list[int]]:
+    """For each large group (key and rows) the shards of its parts of ``most`` rows and of the rest, and the room left in each shard."""
+    room, homes, after = [most] * n_shards, [], 0
+    for key, n in large:
+        own = [(after + i) % n_shards for i in range(n // most)]
+        after += len(own)
+        for shard in own:
+            room[shard] = 0
+        homes.append((key, n, own))
+    for _, n, own in homes:
+        if n % most:
+            own.append(max(range(n_shards), key=lambda s: room[s]))
+            room[own[-1]] = max(0, room[own[-1]] - n % most)
+    return homes, room if any(room) else [1] * n_shards
+
+
 def shard_documents(documents: DataFrame, n_shards: int = 16, rounds: int = ROUNDS) -> DataFrame:
     """Per document its shard and its place there.
 
@@ -117,18 +131,26 @@ def shard_documents(documents: DataFrame, n_shards: int = 16, rounds: int = ROUN
     )
     keyed = materialize(keyed)
     copies = keyed.groupBy("text_key").agg(F.count("*").alias("n"), F.first("keys").alias("keys"))
-    # Copies beyond a part of a shard are split by a hash of their ids, so that each part can find room.
-    parts = F.ceil(F.col("n") * PART_OF_SHARD / F.lit(quota)).cast("int")
-    many = copies.where(F.col("n") > quota).select("text_key", parts.alias("parts"))
-    placed = keyed.drop("keys").join(F.broadcast(many), "text_key", "left")  # at most n_shards groups exceed a quota
-    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id", "size"), F.col("parts")))
-    placed = placed.withColumn("unit", F.xxhash64("text_key", part))
-
-    units = placed.groupBy("unit").agg(F.count("*").alias("rows"), F.first("text_key").alias("text_key"))
-    units = materialize(units.withColumn("shard", F.pmod(F.xxhash64("unit"), F.lit(n_shards)).cast("int")))
-    keys = copies.join(F.broadcast(many), "text_key", "left_anti").select("text_key", F.explode("keys").alias("key"))
+    # Copies too many for one shard fill whole shards; the rest of them is a unit that their near copies can join.
+    most = max(1, math.ceil(n_rows / n_shards))
+    large = copies.where(F.col("n") > quota).select("text_key", "n").orderBy(F.desc("n"), "text_key").collect()  # at most about n_shards rows
+    homes, room = _homes([tuple(r) for r in large], n_shards, most)
+    many = documents.sparkSession.createDataFrame(homes, "text_key long, n long, homes array<int>")
+    placed = keyed.drop("keys").join(F.broadcast(many), "text_key", "left")
+    part = F.coalesce(F.floor(F.pmod(F.xxhash64("doc_id", "size"), F.col("n")) / most).cast("int"), F.lit(0))
+    placed = placed.withColumns({"unit": F.xxhash64("text_key", part), "home": F.get("homes", part), "whole": F.coalesce((part + 1) * most <= F.col("n"), F.lit(False))})
+
+    units = placed.groupBy("unit").agg(*(F.first(c).alias(c) for c in ("text_key", "home", "whole")), F.count("*").alias("rows"))
+    # All others start evenly in the room that is left.
+    spot, start, end = F.pmod(F.xxhash64("unit"), F.lit(sum(room))), F.lit(n_shards - 1), sum(room)
+    for shard in reversed(range(n_shards)):
+        start = F.when(spot < end, shard).otherwise(start)
+        end -= room[shard]
+    units = materialize(units.withColumn("shard", F.coalesce("home", start).cast("int")))
+    placed = placed.drop("n", "homes", "home", "whole")
+    keys = copies.select("text_key", F.explode("keys").alias("key"))
     common = with_group(keys, ["key"], ["text_key"], {"n": F.count("*")}, "n > 1")
-    links = materialize(common.join(units.select("unit", "text_key"), "text_key").select("unit", "key", part_of("unit").alias("part")))
+    links = materialize(common.join(units.where("not whole").select("unit", "text_key"), "text_key").select("unit", "key", part_of("unit").alias("part")))
     units = units.select("unit", "rows", "shard", F.lit(False).alias("bound"))
     for _ in range(rounds):
         units = _propagate(units, links, n_shards, quota)

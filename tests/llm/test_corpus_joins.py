@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,6 +195,9 @@ def test_shards_are_even_and_keep_copies_together(spark, corpus, empty):
     assert all(sorted(s) == list(range(len(s))) for s in by_shard.values())
     quota = len(texts) // 8
     assert all(len(set(s)) == 1 for s in by_text.values() if 1 < len(s) < quota // 2)
+    # The many copies fill as few shards as can hold them, but for a few that make the sizes even.
+    hot = Counter(by_text["the same line in many copies"])
+    assert sum(n for _, n in hot.most_common(-(-120 // quota))) >= 0.8 * 120
     assert sharding.shard_documents(empty).count() == 0
 
 
