@@ -4,9 +4,10 @@
 task; when one dataset holds a third of all rows that task holds a third of the
 table.  The helpers here avoid that:
 
-* :func:`rank_within` sorts globally (range partitioning splits a large group
-  across many tasks), tags rows with their position, and adds per-block offsets
-  from a small table of block sizes.
+* :func:`running_sum` and :func:`rank_within` sort globally, so range
+  partitioning splits a large group across many tasks.  Each task then adds up
+  its own rows.  Only the group that a task begins with can have earlier rows,
+  so one number per task, sent to all of them, makes the sums whole.
 * :func:`smallest_k` keeps, per group, the ``k`` rows that sort first.  Every
   task keeps the ``k`` first of each group it holds, and only those are shuffled
   and ranked: one scan, no join.
@@ -14,36 +15,73 @@ table.  The helpers here avoid that:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterloom.session import materialize
 
-_POSITION_BITS = 33
+_BLOCK_BITS = 33
 _LIMIT_IN_TASKS = 1000
 _PARTS = 64
 
 
+def _sums_before(sorted_rows: DataFrame) -> dict[int, int]:
+    """For each block of rows sorted by ``_group`` the sum over the earlier blocks' rows of the group it begins with."""
+    block = F.shiftright("_row", _BLOCK_BITS).alias("block")
+    groups = sorted_rows.groupBy(block, "_group").agg(F.sum("_weight").alias("sum"), F.min("_row").alias("at"))
+    blocks = groups.groupBy("block").agg(
+        F.min_by("_group", "at").alias("first"), F.max_by("_group", "at").alias("last"), F.max_by("sum", "at").alias("sum")
+    )
+    before, last, carried = {}, None, 0
+    for row in sorted(blocks.collect()):
+        before[row["block"]] = carried if row["first"] == last else 0
+        carried = row["sum"] + (before[row["block"]] if row["first"] == row["last"] else 0)
+        last = row["last"]
+    return before
+
+
+def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
+    """Adds ``name``: the sum of the whole number ``weight`` over the group's rows up to this one in ``order_cols`` order.
+
+    Rows equal in every order column come in any order.  The rows are shuffled
+    once, by the sort.
+    """
+    # Neighbouring groups are told apart by a hash of 64 bits.
+    marked = df.withColumns({"_group": F.xxhash64(*group_cols), "_weight": weight.cast("bigint")})
+    ordered = materialize(marked.orderBy(*group_cols, *order_cols).withColumn("_row", F.monotonically_increasing_id()))
+    before = df.sparkSession.sparkContext.broadcast(_sums_before(ordered))
+    kept = [c for c in df.columns if c != name]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carried = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            group, weights = (batch.column(c).to_numpy() for c in ("_group", "_weight"))
+            if last is None:
+                last, carried = group[0], before.value[batch.column("_row")[0].as_py() >> _BLOCK_BITS]
+            fresh = np.concatenate([[group[0] != last], group[1:] != group[:-1]])
+            total = np.cumsum(weights)
+            starts = np.flatnonzero(fresh)
+            # What the running total held before each row's group began, less what earlier batches hold of the group.
+            held = np.concatenate([[-carried], (total - weights)[starts]])
+            sums = total - held[np.cumsum(fresh)]
+            last, carried = group[-1], int(sums[-1])
+            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(sums)], names=[*kept, name])
+
+    return ordered.mapInArrow(add_up, df.select(*kept).withColumn(name, F.lit(None).cast("bigint")).schema)
+
+
 def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
     """Adds a 1-based ``rank_col``: the row's position within its group in ``order_cols`` order.
 
     Rows equal in every order column get distinct consecutive ranks.
     """
-    group_cols = list(group_cols)
-    tagged = df.orderBy(*group_cols, *order_cols).withColumn("_rid", F.monotonically_increasing_id())
-    tagged = materialize(tagged)
-    block = F.shiftright("_rid", _POSITION_BITS)
-    position = F.col("_rid").bitwiseAND((1 << _POSITION_BITS) - 1)
-    blocks = tagged.groupBy(*group_cols, block.alias("_block")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(position).alias("_first")
-    )
-    earlier = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    ranked = tagged.withColumn("_block", block).join(blocks, [*group_cols, "_block"])
-    rank = F.col("_before") + (position - F.col("_first")) + 1
-    return ranked.withColumn(rank_col, rank.cast("bigint")).drop("_rid", "_block", "_n", "_first", "_before")
+    return running_sum(df, group_cols, order_cols, F.lit(1), rank_col)
 
 
 def smallest_k(

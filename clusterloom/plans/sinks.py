@@ -22,8 +22,7 @@ def sink_points_text(spark: SparkSession, folder: str, out_path: str | None = No
     """Writes every dataset's points as ``id,x1,...,xd`` lines, one folder per dataset, and reads them back."""
     out = new_version(spark, out_path or scratch_table_path(spark, "point_files"))
     points = usable_points(read_table(spark, folder, "point_vectors"))
-    lines = points.select("dataset", TF.point_line().alias("value"))
-    lines.write.mode("errorifexists").partitionBy("dataset").text(out)
+    TF.write_split_lines(points, TF.point_line(), out, group="dataset", order=["point_id"])
     return TF.read_points(spark, out).select("dataset", "point_id", "features")
 
 

@@ -7,8 +7,8 @@
 
 Numbers are printed with Spark's shortest round-trip form, so reading them
 back as doubles gives the same values (``1.0E7`` and ``10000000.0`` both
-parse).  Writes run in parallel; a file per group is made by partitioning
-the rows by the group before writing.
+parse).  Writes run in parallel: small groups get one file each, and large ones
+are split into files of about equal size.
 """
 
 from __future__ import annotations
@@ -51,6 +51,18 @@ def write_lines(df: DataFrame, line: Column, path: str, group: str | None = None
         out.drop(*(order or [])).write.mode("errorifexists").text(path)
 
 
+def write_split_lines(df: DataFrame, line: Column, path: str, group: str, order: list[str]) -> None:
+    """Writes one text line per row into one folder per group value, large groups as several files in ``order``.
+
+    Rows are dealt out in ranges of ``group`` and ``order``, so each task holds
+    neighbouring groups or a piece of a large one.  There are at most as many
+    files as tasks and groups together, and Spark fits the tasks to the size of
+    the data.
+    """
+    ranged = df.select(group, *order, line.alias("value")).repartitionByRange(group, *order)
+    ranged.sortWithinPartitions(group, *order).select(group, "value").write.mode("errorifexists").partitionBy(group).text(path)
+
+
 def parse_numbers(s: Column, sep: str = ",") -> Column:
     return T.as_doubles(T.tokens(s, sep))
 

@@ -4,8 +4,8 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from clusterloom.operators.ranking import rank_within, smallest_k
-from clusterloom.operators.seeding import seed_digest
+from clusterloom.operators.ranking import rank_within, running_sum, smallest_k
+from clusterloom.operators.seeding import Draw, sample_draws, sample_seeds, seed_digest
 
 
 def skewed_rows():
@@ -35,3 +35,38 @@ def test_smallest_k_matches_brute_force(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (hashlib.md5(f"42:{r[1]}".encode()).hexdigest(), r[2]))
         want.update({(g, i + 1): r[1] for i, r in enumerate(ordered[:7])})
     assert got == want
+
+
+def test_running_sum_over_many_tasks(spark):
+    rows = [(g, i, (i * 7) % 5 - 1) for g, n in ((None, 300), (float("nan"), 200), (0.0, 1), (2.5, 2000)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g double, i int, w int").repartition(7)
+    got = {(str(r["g"]), r["i"]): r["s"] for r in running_sum(df, ["g"], ["i"], F.col("w"), "s").collect()}
+    want, total = {}, {}
+    for g, i, w in rows:
+        total[str(g)] = want[str(g), i] = total.get(str(g), 0) + w
+    assert got == want
+
+
+def test_rank_within_shuffles_once_and_joins_nothing(spark):
+    df = spark.createDataFrame(skewed_rows(), "g string, id bigint, v double")
+    ranked = rank_within(df, ["g"], [F.col("v"), F.col("id")])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and "MapInArrow" in plan
+
+
+def test_many_samples_in_one_pass_equal_each_alone(spark):
+    rows = [(s, i % 900, i, [float(i % 13)] * (2 + i % 2)) for s in ("a", "b") for i in range(1000)]
+    points = spark.createDataFrame(rows, "_source string, point_id bigint, line bigint, features array<double>").repartition(5)
+    draws = [Draw(0, "a", 1, 7), Draw(1, "a", 1, 9, 50), Draw(2, "a", 2, 7, 500, 3), Draw(3, "b", 1, 2000), Draw(4, "c", 1, 3), Draw(5, "b", 1, 0)]
+    for id_col in ("point_id", "line"):
+        found = sample_draws(points, draws, id_col=id_col)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Generate" not in plan
+        got = {d.key: [] for d in draws}
+        for r in found.orderBy("key", "cluster_id").collect():
+            got[r["key"]].append(tuple(r)[1:])
+        for d in draws:
+            own = points.where((F.col("_source") == d.source) & (F.size("features") >= d.width))
+            own = own if d.below is None else own.where(F.col("point_id") < d.below)
+            alone = sample_seeds(own, ["_source"], d.k, d.seed, id_col=id_col).orderBy("cluster_id") if d.k else own.limit(0)
+            assert got[d.key] == [tuple(r)[1:] for r in alone.collect()]

@@ -36,3 +36,23 @@ def test_assignment_lines_round_trip(spark):
     df.select(TF.assignment_line().alias("value")).write.text(out)
     back = sorted((r["cluster_id"], r["features"]) for r in TF.read_assignments(spark, out).collect())
     assert back == sorted(rows)
+
+
+def test_number_of_point_files_follows_the_data(spark, tmp_path):
+    small = spark.range(40).selectExpr("concat('small_', id % 20) AS dataset", "id AS point_id", "array(id / 3) AS features")
+    large = spark.range(60_000).selectExpr("'large' AS dataset", "id AS point_id", "array(id / 3) AS features")
+    points = small.unionByName(large).repartition(8)
+    TF.write_split_lines(points, TF.point_line(), str(tmp_path / "few"), "dataset", ["point_id"])
+    assert len(list((tmp_path / "few").glob("*/*.txt"))) <= 21 + 1
+    small_tasks = {"advisoryPartitionSizeInBytes": "100k", "coalescePartitions.minPartitionSize": "50k", "coalescePartitions.parallelismFirst": "false"}
+    for name, value in small_tasks.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    try:
+        TF.write_split_lines(points, TF.point_line(), str(tmp_path / "more"), "dataset", ["point_id"])
+    finally:
+        for name in small_tasks:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    assert len(list((tmp_path / "more").glob("dataset=large/*.txt"))) > 2
+    assert len(list((tmp_path / "more").glob("dataset=small_*/*.txt"))) <= 20 + 2
+    back = TF.read_points(spark, str(tmp_path / "more")).select("dataset", "point_id", "features")
+    assert back.exceptAll(points).count() == 0 == points.exceptAll(back).count()
