@@ -18,8 +18,9 @@ on local disk of the executors and in the checkpoint rather than in memory.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,43 +38,87 @@ def _sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: b
     return writer.outputMode("append").start()
 
 
+def _split(rows: DataFrame, keys: list[str], tables: dict[str, tuple[Column, list[str]]], batch_id: int) -> None:
+    """Appends the rows that a batch changed to the tables they belong to, each tagged with the batch.
+
+    ``tables`` gives for each path which rows belong there, and their columns.
+    A key delivered before may stand in a table from an earlier batch.  If it
+    no longer belongs there, a row marked as withdrawn says so.  The rows are
+    computed once for all tables.
+    """
+    rows = rows.persist()
+    try:
+        for path, (belongs, columns) in tables.items():
+            values = [F.when(belongs, F.col(c)).alias(c) for c in columns]
+            changed = rows.where(belongs | (F.col("deliveries") > 1))
+            AppendTable(rows.sparkSession, path).append(
+                changed.select(*keys, *values, (~belongs).alias("withdrawn"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            )
+    finally:
+        rows.unpersist()
+
+
+def _current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The rows of a table kept by :func:`_split`: each key's latest, unless withdrawn."""
+    table = spark.read.parquet(path)
+    values = [c for c in table.columns if c not in (*keys, "batch_id")]
+    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("c")).select(*keys, "c.*")
+    return latest.where("not withdrawn").drop("withdrawn")
+
+
+def _start(keyed: DataFrame, publish: Callable[[DataFrame, int, str], None], out: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    writer = keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: publish(batch, batch_id, out))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.queryName(name).start()
+
+
+LINE_KEY = ["path", "line_no"]
+
+
+def publish_point_lines(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Writes the lines that a micro-batch changed to the tables ``out/points`` and ``out/quarantine``."""
+    rows = point_text.classify_exact_width(point_text.parse_point_lines(batch)).withColumn("features", F.col("values"))
+    status = F.col("status")
+    tables = {
+        os.path.join(out, "points"): (status == "valid", ["point_id", "features"]),
+        os.path.join(out, "quarantine"): (status == "rejected", ["line", "reason"]),
+    }
+    _split(rows, LINE_KEY, tables, batch_id)
+
+
 def ingest_point_lines(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Keeps the typed point table and the quarantine of one stream of point lines.
 
     Per (path, line_no) the smallest line text seen so far is kept as running
     state, so the winner among differing copies does not depend on arrival
-    order.  Every micro-batch appends the keys it changed, classified, to
-    ``out/changes`` tagged with the batch id; :func:`ingested_point_lines`
-    reads the latest entry of each key.  A replayed batch appends the same rows
-    again, which changes nothing.
+    order.  Every micro-batch appends the valid lines it changed to
+    ``out/points`` and the rejected ones to ``out/quarantine``.  A replayed
+    batch appends the same rows again, which changes nothing for
+    :func:`ingested_point_lines`.
     """
-    spark = stream.sparkSession
-    changes = AppendTable(spark, os.path.join(out, "changes"))
-    keyed = stream.groupBy("path", "line_no").agg(F.min("line").alias("line"), F.min("landed_at").alias("landed_at"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        classified = point_text.classify_exact_width(point_text.parse_point_lines(batch))
-        changes.append(
-            classified.select(
-                "path", "line_no", "line", "landed_at", "status", "reason", "point_id",
-                F.col("values").alias("features"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-        )
-
-    writer = keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return [writer.queryName("point_lines").start()]
+    keyed = stream.groupBy(*LINE_KEY).agg(F.min("line").alias("line"), F.min("landed_at").alias("landed_at"), F.count("*").alias("deliveries"))
+    return [_start(keyed, publish_point_lines, out, checkpoint, "point_lines", available_now)]
 
 
 def ingested_point_lines(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The current typed points and quarantine written by :func:`ingest_point_lines`."""
-    changes = spark.read.parquet(os.path.join(out, "changes"))
-    latest = changes.groupBy("path", "line_no").agg(
-        F.max_by(F.struct("status", "reason", "line", "point_id", "features"), "batch_id").alias("c")
-    ).select("path", "line_no", "c.*")
-    points = latest.where(F.col("status") == "valid").select("path", "line_no", "point_id", "features")
-    quarantine = latest.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
-    return points, quarantine
+    return _current(spark, os.path.join(out, "points"), LINE_KEY), _current(spark, os.path.join(out, "quarantine"), LINE_KEY)
+
+
+RUN_KEY = ["host", "line_no"]
+
+
+def publish_run_log(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Writes the log lines that a micro-batch changed to the tables ``out/records`` and ``out/quarantine``."""
+    rows = run_log.parse_run_log(batch)
+    bad = F.col("reason").isNotNull()
+    fields = [c for c in run_log.RECORD_COLUMNS if c not in RUN_KEY]
+    tables = {
+        os.path.join(out, "records"): (~F.col("blank") & ~bad, [*fields, "written_at"]),
+        os.path.join(out, "quarantine"): (~F.col("blank") & bad, ["line", "reason", "written_at"]),
+    }
+    _split(rows, RUN_KEY, tables, batch_id)
 
 
 def ingest_run_log(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
@@ -81,36 +126,17 @@ def ingest_run_log(stream: DataFrame, out: str, checkpoint: str, available_now:
 
     Per (host, line_no) the earliest written copy (ties: smallest text) is kept
     as running state, whatever the arrival order.  Every micro-batch appends the
-    keys it changed, parsed, to ``out/changes`` tagged with the batch id;
-    :func:`ingested_run_log` reads the latest entry of each key.
+    records it changed to ``out/records`` and the lines that do not parse to
+    ``out/quarantine``; :func:`ingested_run_log` reads both.
     """
-    spark = stream.sparkSession
-    changes = AppendTable(spark, os.path.join(out, "changes"))
     first = F.min(F.struct(F.col("written_at").alias("written_at"), F.col("line").alias("line"))).alias("first")
-    keyed = stream.groupBy("host", "line_no").agg(first).select("host", "line_no", "first.line", "first.written_at")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = run_log.parse_run_log(batch)
-        changes.append(
-            parsed.select(*run_log.RECORD_COLUMNS, "written_at", "line", "blank", "reason",
-                          F.lit(batch_id).cast("bigint").alias("batch_id"))
-        )
-
-    writer = keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return [writer.queryName("run_log").start()]
+    keyed = stream.groupBy(*RUN_KEY).agg(first, F.count("*").alias("deliveries")).select(*RUN_KEY, "first.line", "first.written_at", "deliveries")
+    return [_start(keyed, publish_run_log, out, checkpoint, "run_log", available_now)]
 
 
 def ingested_run_log(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The current run records and quarantined lines written by :func:`ingest_run_log`."""
-    changes = spark.read.parquet(os.path.join(out, "changes"))
-    fields = [c for c in run_log.RECORD_COLUMNS if c not in ("host", "line_no")]
-    latest = changes.groupBy("host", "line_no").agg(
-        F.max_by(F.struct(*fields, "written_at", "line", "blank", "reason"), "batch_id").alias("c")
-    ).select("host", "line_no", "c.*")
-    records = latest.where(~F.col("blank") & F.col("reason").isNull()).select(*run_log.RECORD_COLUMNS, "written_at")
-    rejects = latest.where(~F.col("blank") & F.col("reason").isNotNull()).select("host", "line_no", "line", "reason", "written_at")
-    return records, rejects
+    return _current(spark, os.path.join(out, "records"), RUN_KEY), _current(spark, os.path.join(out, "quarantine"), RUN_KEY)
 
 
 def labelled_points(stream: DataFrame, dataset: str, centroids) -> DataFrame:
