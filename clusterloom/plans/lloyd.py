@@ -33,6 +33,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
@@ -271,8 +272,14 @@ class LloydEngine:
         Columns: ``_model`` (index into ``models``), ``point_id``, ``f`` (the
         features the model sees), ``cluster_id``, ``distance``.
         """
-        table = centroid_table(self.spark, [(m.source, i, m.max_rows, m.dims, m.centroids) for i, m in enumerate(models) if m.failed is None])
-        return with_nearest(attach(self.points, table, source_col="_source")).select("_model", "point_id", "f", "cluster_id", "distance")
+        places = {id(m): i for i, m in enumerate(models)}
+
+        def label(batch: list[Model]) -> DataFrame:
+            table = centroid_table(self.spark, [(m.source, places[id(m)], m.max_rows, m.dims, m.centroids) for m in batch])
+            return with_nearest(attach(self.points, table, source_col="_source"))
+
+        batches = self._batches([m for m in models if m.failed is None]) or [[]]
+        return reduce(DataFrame.unionByName, map(label, batches)).select("_model", "point_id", "f", "cluster_id", "distance")
 
     def close(self) -> None:
         self.points.unpersist()

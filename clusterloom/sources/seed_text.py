@@ -6,8 +6,8 @@ of slots ``k`` and, through the dataset name, the width ``d``.  The table
 
 Lines are parsed with Column expressions over the whole table.  Reading one
 file for a fit filters the table by path (pushed into the scan) and brings its
-lines to the driver: a seed file is ``k`` centroids, which every fit keeps on
-the driver anyway, and the size is checked before collecting.
+lines to the driver a task's worth at a time: a seed file is ``k`` centroids,
+which every fit keeps on the driver anyway.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from clusterloom.functions import text as T
 from clusterloom.functions.vectors import width_of
 
 PATH_RULE = r"^seeds/([^/]+)/k([0-9]+)_v[^/]*\.txt$"
-MAX_SEED_LINES = 1_000_000
 
 
 def path_fields(path_col: str = "path") -> list:
@@ -143,10 +142,7 @@ class SeedFile:
 
 def _collect_file(lines: DataFrame, path: str) -> list:
     rows = parse_seed_lines(distinct_lines(lines.where(F.col("path") == path)))
-    n = rows.count()
-    if n > MAX_SEED_LINES:
-        raise ValueError(f"seed file {path} has {n} lines, more than {MAX_SEED_LINES}")
-    return sorted(rows.collect(), key=lambda r: r["line_no"])
+    return sorted(rows.toLocalIterator(), key=lambda r: r["line_no"])
 
 
 def seed_file_rows(lines: DataFrame, paths: DataFrame) -> dict[str, list]:

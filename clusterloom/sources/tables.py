@@ -43,6 +43,15 @@ def new_version(spark: SparkSession, path: str) -> str:
     return os.path.join(path, f"v={max(numbers, default=-1) + 1}")
 
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last finished output under ``path``, which replaces all earlier ones; None if there is none."""
+    numbers = [int(name[2:]) for name in list_children(spark, path) if name.startswith("v=") and name[2:].isdigit()]
+    for folder in (os.path.join(path, f"v={n}") for n in sorted(numbers, reverse=True)):
+        if has_success_marker(spark, folder):
+            return folder
+    return None
+
+
 class VersionedTable:
     """A table whose every write is a new version folder ``v=<n>`` under ``path``."""
 
@@ -50,19 +59,9 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith("v=") and name[2:].isdigit():
-                if has_success_marker(self.spark, os.path.join(self.path, name)):
-                    out.append(int(name[2:]))
-        return sorted(out)
-
     def read(self) -> DataFrame | None:
-        vs = self.versions()
-        if not vs:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v={vs[-1]}"))
+        newest = newest_version(self.spark, self.path)
+        return None if newest is None else self.spark.read.parquet(newest)
 
     def write(self, df: DataFrame) -> DataFrame:
         target = new_version(self.spark, self.path)

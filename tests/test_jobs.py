@@ -2,13 +2,15 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clusterloom.operators.ranking import smallest_k
 from clusterloom.operators.seeding import seed_digest
-from clusterloom.plans import jobs, sinks
+from clusterloom.plans import history_fits, jobs, lloyd, requests, sinks
 from clusterloom.sources import point_text
+from clusterloom.sources.tables import newest_version
 from clusterloom.sources.text_formats import read_keyed
 
 
@@ -75,3 +77,38 @@ def test_many_seeds_of_one_group(spark):
     points = spark.range(5000).select(F.lit("a").alias("g"), "id").withColumn("digest", seed_digest(1, "id"))
     want = [r["id"] for r in points.orderBy("digest").limit(1500).collect()]
     assert [r["id"] for r in smallest_k(points, ["g"], 1500, "digest").orderBy("rank").collect()] == want
+
+
+def test_jobs_in_small_batches_give_the_same(spark, sf001, monkeypatch):
+    jobs = (
+        history_fits.cluster_sizes_from_history,
+        lambda spark, folder: history_fits.resume_fit_from_history(spark, folder, max_iter=2),
+        requests.kmeans_fit_requests_by_ids,
+    )
+    usual = [sorted(map(str, job(spark, sf001).collect())) for job in jobs]
+    monkeypatch.setattr(history_fits, "CENTROIDS_AT_ONCE", 20)
+    monkeypatch.setattr(requests, "REQUESTS_AT_ONCE", 5)
+    monkeypatch.setattr(lloyd, "MAX_BROADCAST_BYTES", 2_000)
+    assert [sorted(map(str, job(spark, sf001).collect())) for job in jobs] == usual
+
+
+def test_labels_of_models_in_small_batches(spark, monkeypatch):
+    points = spark.range(40).selectExpr("'a' AS dataset", "id AS point_id", "array(cast(id AS double)) AS features")
+    models = [lloyd.Model(i, "a", np.array([[0.0], [10.0 * (i + 1)]]), lloyd.FitOptions(max_iter=0)) for i in range(5)]
+    engine = lloyd.LloydEngine(spark, lloyd.prepare_points(points))
+    engine.fit(models)
+    usual = sorted(map(str, engine.labels(models).collect()))
+    monkeypatch.setattr(lloyd, "MAX_BROADCAST_BYTES", 300)
+    assert sorted(map(str, engine.labels(models).collect())) == usual and len(usual) == 200
+
+
+def test_newest_version_replaces_earlier_output(spark, sf001, tmp_path):
+    out = str(tmp_path / "centroids")
+    assert newest_version(spark, out) is None
+    sinks.sink_centroids_keyed(spark, sf001, out)
+    written = sinks.sink_centroids_keyed(spark, sf001, out)
+    (tmp_path / "centroids" / "v=2").mkdir()  # a write that never ended
+    newest = newest_version(spark, out)
+    assert newest.endswith("v=1")
+    read = read_keyed(spark, newest).select(*written.columns)
+    assert read.count() == written.count() > 0 == read.exceptAll(written).count()
