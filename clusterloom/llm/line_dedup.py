@@ -13,11 +13,13 @@ the one with the smallest hash.  Any 51 words in common hold such a run whole.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterloom.llm.groups import with_group
 from clusterloom.llm.words import let
+from clusterloom.session import materialize
 
 WINDOW = 3
 #: Words of the shortest passage that is found wherever its lines end.
@@ -27,32 +29,34 @@ STRIDE = 5
 RUN = PASSAGE - STRIDE**2 + 1
 _SPACE = " \t\r\f\u000b"
 _PLACE = (1 << 28) - 1
+#: Added to places that count words, which tells them from those that count lines.
+IN_WORDS = 1 << 29
+
+
+def _full_lines(lines: Column) -> Column:
+    """The lines that are not blank, without outer spaces, each with its place ``at`` among all lines."""
+    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.btrim(line, F.lit(_SPACE)).alias("line")))
+    return F.filter(numbered, lambda x: x["line"] != "")
 
 
 def _windows(lines: Column) -> Column:
-    """Place and 128-bit hash of each window over the lines that are not blank."""
+    """128-bit hash and place of each window over the lines that are not blank; the place counts these lines only."""
 
     def over(full: Column) -> Column:
         def window(i: Column) -> Column:
             near = [F.get(full, i + j)["line"] for j in range(WINDOW)]
             # Absent lines count as nulls, which xxhash64 skips; the number of lines tells short documents apart.
             n = F.least(F.size(full), F.lit(WINDOW))
-            return F.struct(
-                F.xxhash64(n, *near).alias("h1"),
-                F.xxhash64(*reversed(near), n).alias("h2"),
-                F.get(full, i)["at"].alias("first"),
-                F.transform(F.slice(full, i + 1, F.lit(WINDOW)), lambda x: x["at"]).alias("at"),
-            )
+            return F.struct(F.xxhash64(n, *near).alias("h1"), F.xxhash64(*reversed(near), n).alias("h2"), i.alias("first"))
 
         starts = F.sequence(F.lit(0), F.greatest(F.size(full) - WINDOW, F.lit(0)))
         return F.when(F.size(full) > 0, F.transform(starts, window))
 
-    numbered = F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.btrim(line, F.lit(_SPACE)).alias("line")))
-    return let(F.filter(numbered, lambda x: x["line"] != ""), over)
+    return let(_full_lines(lines), over)
 
 
 def _runs(text: Column) -> Column:
-    """Place and 128-bit hash of each chosen run of words; ``at`` is null."""
+    """128-bit hash and place of each chosen run of words; the place is marked by ``IN_WORDS``."""
 
     def least(hashes: Column, step: int) -> Column:
         return F.transform(hashes, lambda h, i: F.least(h, *(F.get(hashes, i + step * j) for j in range(1, STRIDE))))
@@ -64,8 +68,7 @@ def _runs(text: Column) -> Column:
             return F.struct(
                 F.xxhash64(*(F.get(hashes, i + j) for j in range(half))).alias("h1"),
                 F.xxhash64(*(F.get(hashes, i + j) for j in range(half - 1, RUN))).alias("h2"),
-                i.alias("first"),
-                F.lit(None).cast("array<int>").alias("at"),
+                (i + IN_WORDS).alias("first"),
             )
 
         # The place in the lower bits tells equal pairs apart.
@@ -81,16 +84,21 @@ def _runs(text: Column) -> Column:
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
-    """Per document that repeats earlier passages, the places of the lines to remove and of the runs of words (``doc_id``, ``lines``, ``runs``)."""
-    none = F.array().cast("array<struct<h1:bigint,h2:bigint,first:int,at:array<int>>>")
+    """Per document that repeats earlier passages, the places of the windows of lines and of the runs of words to remove (``doc_id``, ``windows``, ``runs``)."""
+    none = F.array().cast("array<struct<h1:bigint,h2:bigint,first:int>>")
     both = F.concat(F.coalesce(_windows(F.split("text", "\n")), none), F.coalesce(_runs(F.col("text")), none))
-    windows = documents.select("doc_id", F.explode(both).alias("w")).select("doc_id", "w.*")
-    place = F.struct("doc_id", "first")
-    repeated = with_group(windows, ["h1", "h2"], ["doc_id", "first"], {"n": F.count("*"), "kept": F.min(place)}, "n > 1")
-    later = repeated.where(place > F.col("kept"))
+    windows = documents.select("doc_id", F.inline(both)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Most windows occur once.  Counting alone finds the others; only they are compared by place.
+        repeated = with_group(windows, ["h1", "h2"], ["doc_id", "first"], {"n": F.count("*")}, "n > 1").drop("n")
+        place = F.struct("doc_id", "first")
+        later = with_group(materialize(repeated), ["h1", "h2"], ["doc_id", "first"], {"kept": F.min(place)}).where(place > F.col("kept"))
+    finally:
+        windows.unpersist()
+    words = F.col("first") >= IN_WORDS
     return later.groupBy("doc_id").agg(
-        F.array_distinct(F.flatten(F.collect_set("at"))).alias("lines"),
-        F.sort_array(F.collect_set(F.when(F.col("at").isNull(), F.col("first")))).alias("runs"),
+        F.collect_set(F.when(~words, F.col("first"))).alias("windows"),
+        F.sort_array(F.collect_set(F.when(words, F.col("first") - IN_WORDS))).alias("runs"),
     )
 
 
@@ -129,25 +137,28 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     as it has them.  A null doc_id counts as the first, and its rows stay as
     they are.
     """
-    found = repeated_passages(documents).withColumnsRenamed({"doc_id": "_id", "lines": "_lines", "runs": "_runs"})
-    joined = documents.join(found, documents["doc_id"] == found["_id"], "left")
+    # One name longer than all others holds what is found.
+    new = "_" * (1 + max(map(len, documents.columns)))
+    found = repeated_passages(documents).select(F.struct("doc_id", "windows", "runs").alias(new))
+    joined = documents.join(found, documents["doc_id"] == found[new]["doc_id"], "left")
     lines = F.split("text", "\n")
 
-    def edit(old: Column, new: Column) -> Column:
+    def edit(old: Column, left: Column) -> Column:
         blank = lambda line: F.btrim(line, F.lit(_SPACE)) == ""
-        emptied = F.filter(F.sequence(F.lit(0), F.size(old) - 1), lambda i: blank(F.get(new, i)) & ~blank(F.get(old, i)))
-        removed = F.sort_array(F.array_union("_lines", emptied))
-        return let(removed, lambda r: F.struct(r.alias("removed"), _without(new, r).alias("text")))
+        emptied = F.filter(F.sequence(F.lit(0), F.size(old) - 1), lambda i: blank(F.get(left, i)) & ~blank(F.get(old, i)))
+        covered = let(_full_lines(old), lambda full: F.flatten(F.transform(F.col(new)["windows"], lambda i: F.transform(F.slice(full, i + 1, F.lit(WINDOW)), lambda x: x["at"]))))
+        removed = F.sort_array(F.array_union(covered, emptied))
+        return let(removed, lambda r: F.struct(r.alias("removed"), _without(left, r).alias("text")))
 
-    edited = let(lines, lambda old: let(F.split(_without_runs(F.col("text"), F.col("_runs")), "\n"), lambda new: edit(old, new)))
-    joined = joined.withColumn("_edited", F.when(F.col("_id").isNotNull() & F.col("text").isNotNull(), edited))
+    edited = let(lines, lambda old: let(F.split(_without_runs(F.col("text"), F.col(new)["runs"]), "\n"), lambda left: edit(old, left)))
+    joined = joined.withColumn(new, F.when(F.col(new).isNotNull() & F.col("text").isNotNull(), edited))
     return joined.withColumns(
         {
             "n_lines": F.when(F.col("text").isNotNull(), F.size(lines)),
-            "removed_lines": F.coalesce("_edited.removed", F.array().cast("array<int>")),
-            "text": F.coalesce("_edited.text", "text"),
+            "removed_lines": F.coalesce(F.col(new)["removed"], F.array().cast("array<int>")),
+            "text": F.coalesce(F.col(new)["text"], F.col("text")),
         }
-    ).drop("_id", "_lines", "_runs", "_edited")
+    ).drop(new)
 
 
 def _without(lines: Column, removed: Column) -> Column:
