@@ -15,6 +15,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -30,6 +31,8 @@ from clusterloom.llm.words import byte_blocks
 KNOWN_WORDS = 200_000
 #: Texts decoded at a time.
 DECODED_ROWS = 256
+#: Letters of a word that is merged by itself.
+LONG = 100
 #: Letters by which tokens are looked up for their possible lengths.
 HEAD = 3
 beyond_latin = regex.compile("[^\\x00-\u036F]").search
@@ -77,6 +80,7 @@ class Codec:
         size = 1 + max(self.vocabulary.values())
         self.rank = {(self.vocabulary[a], self.vocabulary[b]): (i, self.vocabulary[a + b]) for i, (a, b) in enumerate(merges)}
         self.size = size
+        self.merged = np.fromiter((c for _, c in self.rank.values()), np.int64, len(self.rank))
         made = np.full(size, -1, np.int64)  # the merge that makes a token; single symbols have none
         self.left, self.right = np.arange(size), np.arange(size)
         for (a, b), (i, c) in self.rank.items():
@@ -129,9 +133,12 @@ class Codec:
         # The last letter and the suffix are one symbol, which no token may split.
         inner = size - len(self.suffix) - 1
         while at < size:
+            end = 0
             for n in range(HEAD, 0, -1):
-                fits = (at + k for k in lengths.get(text[at : at + n], ()))
-                end = next((e for e in fits if (e <= inner or e == size) and text[at:e] in vocabulary), 0)
+                for k in lengths.get(text[at : at + n], ()):
+                    if (at + k <= inner or at + k == size) and text[at : at + k] in vocabulary:
+                        end = at + k
+                        break
                 if end:
                     break
             else:
@@ -140,18 +147,63 @@ class Codec:
             at = end
         return out
 
-    def merge(self, word: str) -> list[int]:
-        """The word's tokens by the merge list; symbols outside the vocabulary are left out."""
-        tokens = [self.vocabulary[s] for s in self.symbols(word) if s in self.vocabulary]
-        none = (len(self.pairs), -1)
-        while len(tokens) > 1:
-            found = [self.rank.get(pair, none) for pair in zip(tokens, tokens[1:], strict=False)]
-            best = min(found)
-            if best is none:
-                break
-            at = found.index(best)
-            tokens[at : at + 2] = [best[1]]
-        return tokens
+    def merge(self, words: list[str]) -> list[list[int]]:
+        """The words' tokens by the merge list; symbols outside the vocabulary are left out.
+
+        One merge for every word at a time, always the one that comes first in the list, and of equal ones the leftmost.
+        """
+        letters = [[self.vocabulary[s] for s in self.symbols(w) if s in self.vocabulary] for w in words]
+        out = [self.merge_long(x) if len(x) > LONG else x for x in letters]
+        letters = [x if len(x) <= LONG else [] for x in letters]
+        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, letters), np.int64, len(words)))
+        tokens = np.fromiter(chain.from_iterable(letters), np.int64, len(owner))
+        none = len(self.pairs)
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            """The merge of each of these tokens with its right neighbour."""
+            right = np.minimum(at + 1, len(tokens) - 1)
+            return np.where((right > at) & (owner[right] == owner[at]), self._merge_rank(tokens[at], tokens[right]), none)
+
+        rank = ranks(np.arange(len(tokens)))
+        while len(tokens):
+            starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(owner))))
+            done = best == none
+            if done.any():
+                first = np.flatnonzero(np.concatenate([[True], owner[done][1:] != owner[done][:-1]]))
+                for i, x in zip(owner[done][first].tolist(), np.split(tokens[done], first[1:]), strict=True):
+                    out[i] = x.tolist()
+                tokens, owner, rank, best = tokens[~done], owner[~done], rank[~done], best[~done]
+            at = np.flatnonzero(rank == best)
+            at = at[np.concatenate([[True], owner[at][1:] != owner[at][:-1]])] if len(at) else at
+            tokens[at] = self.merged[rank[at]]
+            tokens, owner, rank = (np.delete(x, at + 1) for x in (tokens, owner, rank))
+            at = at - np.arange(len(at))
+            at = np.concatenate([at, at[at > 0] - 1])
+            rank[at] = ranks(at)
+        return out
+
+    def merge_long(self, tokens: list[int]) -> list[int]:
+        """As :meth:`merge` for one long word: the merges that are possible wait in a heap."""
+        n = len(tokens)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        pairs = enumerate(zip(tokens, tokens[1:], strict=False))
+        heap = [(self.rank[pair][0], i, self.rank[pair][1], *pair) for i, pair in pairs if pair in self.rank]
+        heapify(heap)
+        while heap:
+            _, i, new, a, b = heappop(heap)
+            j = after[i]
+            if tokens[i] != a or j >= n or tokens[j] != b:
+                continue
+            tokens[i], tokens[j], after[i] = new, -1, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                pair = (tokens[left], tokens[right]) if left >= 0 and right < n else None
+                if pair in self.rank:
+                    rank, made = self.rank[pair]
+                    heappush(heap, (rank, left, made, *pair))
+        return [t for t in tokens if t >= 0]
 
     def _forget(self) -> None:
         """Starts the memory anew: the number of each known word, and the tokens of all, one after another."""
@@ -169,8 +221,9 @@ class Codec:
         pair, back = np.unique(flat[:-1][inner] * self.size + flat[1:][inner], return_inverse=True)
         wrong = sizes == 0
         wrong[owner[1:][inner][~self.compatible(pair // self.size, pair % self.size)[back]]] = True
-        for i in np.flatnonzero(wrong).tolist():
-            guesses[i] = self.merge(words[i])
+        wrong = np.flatnonzero(wrong).tolist()
+        for i, tokens in zip(wrong, self.merge([words[i] for i in wrong]), strict=True):
+            guesses[i] = tokens
         sizes = np.fromiter(map(len, guesses), np.int64, len(words))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(guesses), np.int32, int(sizes.sum()))])
