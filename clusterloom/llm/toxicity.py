@@ -3,7 +3,8 @@
 A linear model adds up the weight of each word, so it cannot tell an insult next
 to a mention of a group from the two apart.  A factorization machine also gives
 each word a short vector; the product of two words' vectors is the weight of
-their meeting in a text, so it learns such pairs without a table of all pairs.
+their meeting in a text, so it learns such pairs without a weight for every pair.
+Terms that tell nothing, alone or in company, are left out before fitting.
 
 The model is fitted on a bounded sample of labelled texts.  Scoring runs over all
 texts in Arrow batches, with the words hashed straight from the bytes.
@@ -26,8 +27,13 @@ FACTORS = 4
 SAMPLE_ROWS = 12_000
 EPOCHS = 40
 BATCH = 256
-#: A term counts if its share of toxic texts is this many standard errors from the general share; others are noise.
+#: A term tells something if its share of toxic texts is this many standard errors from the general share.
 LEAST_SIGMA = 3.5
+#: So many of the terms that most texts have are also judged in pairs.
+COMMON = 2048
+#: How much likelier, in twice the log-likelihood, a pair's labels must be by their own share than by those of its two terms.
+#: Of two million pairs, chance alone exceeds this about once in fifty fits.
+LEAST_GAIN = 32.0
 
 
 def term_rows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +80,43 @@ def telling_terms(terms: np.ndarray, ends: np.ndarray, labels: np.ndarray, share
     return np.abs(toxic - share * seen) > LEAST_SIGMA * np.sqrt(np.maximum(seen, 3) * share * (1 - share))
 
 
+def telling_pairs(terms: np.ndarray, ends: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
+    """For each possible term whether it tells something together with another that the two do not tell alone.
+
+    Alone, two terms add up: each moves the log-odds as its own texts do.  The
+    number of texts and of toxic texts with both terms says where that fails.
+    """
+    seen = np.bincount(terms, minlength=TERMS)
+    common = np.sort(np.argsort(-seen, kind="stable")[:COMMON])
+    place = np.full(TERMS, -1)
+    place[common] = np.arange(len(common))
+    both, toxic = np.zeros((2, len(common), len(common)), np.float32)
+    for start in range(0, len(labels), 1000):
+        own, at = terms[ends[start] : ends[min(start + 1000, len(labels))]], np.diff(ends[start : start + 1001])
+        rows, columns = np.repeat(np.arange(len(at)), at), place[own]
+        has = np.zeros((len(at), len(common)), np.float32)
+        has[rows[columns >= 0], columns[columns >= 0]] = 1
+        both += has.T @ has
+        bad = has[labels[start : start + 1000] > 0]
+        toxic += bad.T @ bad
+    # One more text of the usual share keeps the odds finite.
+    n, t = np.diag(both) + 1, np.diag(toxic) + share
+    own_odds = np.log(t / (n - t)) - np.log(share / (1 - share))
+    expected = 1 / (1 + np.exp(-(own_odds[:, None] + own_odds + np.log(share / (1 - share)))))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(toxic > 0, toxic * np.log(toxic / (both * expected)), 0)
+        gain += np.where(both > toxic, (both - toxic) * np.log((both - toxic) / (both * (1 - expected))), 0)
+    np.fill_diagonal(gain, 0)
+    found = np.zeros(TERMS, bool)
+    found[common[(2 * gain > LEAST_GAIN).any(axis=1)]] = True
+    return found
+
+
 def fit(terms: np.ndarray, ends: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, rate: float = 1.0, decay: float = 2e-3) -> FactorizationMachine:
     """Fits the log loss by mini-batches with a step size of its own for each weight (AdaGrad)."""
     rng = np.random.default_rng(7)
     share = min(max(float(labels.mean()), 1e-3), 1 - 1e-3) if len(labels) else 0.5
-    usual = telling_terms(terms, ends, labels, share)
+    usual = telling_terms(terms, ends, labels, share) | telling_pairs(terms, ends, labels, share)
     terms, ends = terms[usual[terms]], np.concatenate([[0], np.cumsum(usual[terms])])[ends]
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(TERMS), rng.normal(0, 0.01, (TERMS, FACTORS)) * usual[:, None])
     past_linear, past_factors = np.full(TERMS, 1e-2), np.full((TERMS, FACTORS), 1e-2)
