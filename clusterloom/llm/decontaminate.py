@@ -175,6 +175,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = read.select("doc_id", "n_words", F.explode_outer("prints").alias("p")).select(
         "doc_id", "n_words", "p.size", "p.hash", "p.place", "p.before", F.transform("p.near", lower_ascii).alias("near")
     )
+    # Documents without a hash match nothing; a key of their own each keeps a join by shuffle from gathering them in one task.
+    rows = rows.withColumns({"size": F.coalesce("size", F.lit(-1)), "hash": F.coalesce("hash", F.xxhash64("doc_id"))})
     pairs = rows.join(F.broadcast(items) if n_prints <= BROADCAST_ROWS else items, ["size", "hash"], "left")
     back = _shared(F.col("near"), F.col("before") - 1, F.col("item_near"), F.col("item_before") - 1, -1, WINDOW - GRAM)
     ahead = _shared(F.col("near"), F.col("before"), F.col("item_near"), F.col("item_before"), 1, WINDOW)

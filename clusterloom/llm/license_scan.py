@@ -22,6 +22,7 @@ from clusterloom.llm.words import byte_blocks, find_words
 #: Phrases to find and the label of each.
 NOTICES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 MAX_EDITS = 2
+words_of = regex.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
 _RESULT = "n_words long, exact array<struct<word:int,label:string>>, near array<struct<start:int,end:int,edits:int,label:string>>"
 
 
@@ -43,8 +44,27 @@ def _fuzzy(phrase: str, edits: int) -> regex.Pattern:
     return regex.compile(rf"(?b)\b(?:{regex.escape(phrase)}){{e<={edits}}}\b")
 
 
+def _misspelt(word: str, given: str) -> bool:
+    """Whether ``given`` is likely meant for ``word``.
+
+    Almost any other short word is two edits away, so in words of up to three letters only neighbours may be swapped.
+    Longer ones may have one letter wrong, from eight letters on two.
+    """
+    if len(word) > 3:
+        return bool(_fuzzy(word, 1 if len(word) < 8 else 2).fullmatch(given))
+    wrong = [i for i, (a, b) in enumerate(zip(word, given, strict=False)) if a != b]
+    swapped = len(wrong) == 2 and wrong[1] == wrong[0] + 1 and sorted(word) == sorted(given)
+    return word == given or swapped
+
+
+def _same_notice(phrase: str, found: str) -> bool:
+    """Whether each word of ``found`` may be a misspelling of the phrase's, or only the spaces differ."""
+    own, given = phrase.split(), words_of(found)
+    return "".join(own) == "".join(given) or (len(own) == len(given) and all(map(_misspelt, own, given)))
+
+
 def near_matches(text: bytes, phrase: str, edits: int) -> list[tuple[int, int, int]]:
-    """Start and end in bytes, and number of edits, of each place where ``phrase`` stands with at most ``edits`` edits.
+    """Start and end in bytes, and number of edits, of each place where ``phrase`` stands misspelt by at most ``edits`` edits.
 
     ``text`` is UTF-8 with A-Z lower-cased.  Matches begin and end at the edge of a word and don't overlap.
     """
@@ -63,6 +83,8 @@ def near_matches(text: bytes, phrase: str, edits: int) -> list[tuple[int, int, i
             b += 1
         part = text[a:b].decode()
         for m in _fuzzy(phrase, edits).finditer(part):
+            if not _same_notice(phrase, m[0]):
+                continue
             start = a + len(part[: m.start()].encode())
             found.append((start, start + len(m[0].encode()), sum(m.fuzzy_counts)))
     return found
@@ -99,7 +121,8 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, edi
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns doc_id,
     n_words, exact (the first word, from 0, and the label of each place where a
     phrase's words stand one after another) and near (start and end in code
-    points, edits and label of each place within ``edits`` edits of a phrase).
+    points, edits and label of each place that misspells a phrase by up to ``edits``
+edits; "its license" is no misspelling of "mit license").
     Upper and lower case A-Z are the same.  A null or empty text has no words and
     no notices.  Each row is searched for itself, so repeated rows agree.
     """

@@ -39,9 +39,12 @@ def host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _range_starts(keys: DataFrame, n_ranges: int) -> list[str]:
-    """The keys at which the ranges after the first begin; a key that fills several ranges is repeated."""
-    sample = sorted(r[0] for r in keys.orderBy(F.xxhash64("_order", "_key")).limit(SAMPLE_KEYS).select("_key").collect())
+def _range_starts(keys: DataFrame, n_keys: int, n_ranges: int) -> list[str]:
+    """The keys at which the ranges after the first begin; a key that fills several ranges is repeated.
+
+    They are read off about SAMPLE_KEYS of the ``n_keys`` rows.
+    """
+    sample = sorted(r[0] for r in keys.select("_key").sample(min(SAMPLE_KEYS / max(n_keys, 1), 1.0), seed=1).collect())
     return [sample[len(sample) * i // n_ranges] for i in range(1, n_ranges)] if sample else []
 
 
@@ -95,10 +98,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", n_ra
     ignored.
     """
     spark = pages.sparkSession
-    n_ranges = n_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), pages.count() // RANGE_ROWS)
+    n_pages = pages.count()
+    n_ranges = n_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_pages // RANGE_ROWS)
     keyed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     keyed = keyed.withColumns({"_key": host_key(F.col("host")), "_order": F.xxhash64("page_id", "path")})
-    starts = _range_starts(keyed, n_ranges)
+    starts = _range_starts(keyed, n_pages, n_ranges)
 
     @F.pandas_udf("int")
     def range_of(key: pd.Series, order: pd.Series) -> pd.Series:
