@@ -89,8 +89,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     both = F.concat(F.coalesce(_windows(F.split("text", "\n")), none), F.coalesce(_runs(F.col("text")), none))
     windows = documents.select("doc_id", F.inline(both)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Most windows occur once.  Counting alone finds the others; only they are compared by place.
-        repeated = with_group(windows, ["h1", "h2"], ["doc_id", "first"], {"n": F.count("*")}, "n > 1").drop("n")
+        # Most windows occur once.  Counting half of the hash finds the others; only they are compared in full and by place.
+        repeated = with_group(windows, ["h1"], ["doc_id", "first"], {"n": F.count("*")}, "n > 1").drop("n")
         place = F.struct("doc_id", "first")
         later = with_group(materialize(repeated), ["h1", "h2"], ["doc_id", "first"], {"kept": F.min(place)}).where(place > F.col("kept"))
     finally:
