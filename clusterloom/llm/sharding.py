@@ -33,8 +33,8 @@ VOTE = 1024
 
 
 def _link_keys(text: Column) -> Column:
-    """The hashes of the text's longer lines."""
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(x) >= 20)
+    """The hashes of the text's lines that are not blank."""
+    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x) != "")
     return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
 
 
