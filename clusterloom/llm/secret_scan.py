@@ -5,7 +5,8 @@ or ``api_key``, access keys that start with ``AKIA``, and long hexadecimal
 numbers.  Any other string of 20 characters or more that mixes letters and
 digits is judged by the Shannon entropy of a window that slides along it; the
 entropy is kept up to date from the counts of the one character that enters and
-the one that leaves.  Known harmless strings are left out.
+the one that leaves.  Known harmless parts are left out, and the rest of the string
+is judged without them.
 """
 
 from __future__ import annotations
@@ -28,12 +29,13 @@ WINDOW = 20
 PIECES = rf"(?=(.{{{WINDOW},200}})).{{1,{200 - WINDOW + 1}}}"
 #: Bits a character from which a window counts as random, for hexadecimal digits and for all others.
 LEAST_BITS = {"hex": 3.1, "mixed": 3.7}
-#: Harmless strings: UUIDs, dates and numbers, placeholders.
-ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-    r"|^[0-9/_=+-]+$"
-    r"|example|sample|placeholder|xxxx|0000000|1234567"
+#: Harmless parts of a string: UUIDs, and placeholder words with a window's length on either side.  The rest is judged.
+HARMLESS = (
+    r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+    rf"|.{{0,{WINDOW}}}(?:example|sample|placeholder|xxxx|0000000|1234567).{{0,{WINDOW}}}"
 )
+#: A window's counts are kept as a string with a letter for each character from "+" to "z"; this letter stands for none.
+NONE = "A"
 
 
 def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
@@ -59,28 +61,42 @@ def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
 
 
 def _random(candidate: Column) -> Column:
-    """Whether some piece of the string looks random."""
-    return F.exists(F.regexp_extract_all(candidate, F.lit(PIECES), F.lit(1)), _random_piece)
+    """Whether some part of the string looks random, harmless parts left out."""
+    pieces = lambda part: F.regexp_extract_all(part, F.lit(PIECES), F.lit(1))
+    return F.exists(F.split(candidate, HARMLESS), lambda part: F.exists(pieces(part), _random_piece))
 
 
-def _random_piece(candidate: Column) -> Column:
-    """Whether some window of the string is as varied as a random one."""
+def _counted(window: Column, character: Column, by: int) -> Column:
+    """The counts of ``window`` and their sum of n * log2(n) after one character entered (``by`` 1) or left (-1)."""
     weigh = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 1)))
-    gain = lambda n: F.get(weigh, n + 1) - F.get(weigh, n)
+    slot = F.ascii(character) - ord("+") + 1
+
+    def changed(n: Column) -> Column:
+        counts = F.overlay(window["counts"], F.char(n + by + ord(NONE)), slot, F.lit(1))
+        return F.struct(counts.alias("counts"), (window["sum"] + F.get(weigh, n + by) - F.get(weigh, n)).alias("sum"))
+
+    return let(F.ascii(F.substring(window["counts"], slot, F.lit(1))) - ord(NONE), changed)
+
+
+def _random_piece(piece: Column) -> Column:
+    """Whether some window of the string is as varied as a random one."""
 
     def step(state: Column, i: Column) -> Column:
-        rest = F.substring(candidate, F.greatest(i - WINDOW + 2, F.lit(1)), F.least(i, F.lit(WINDOW - 1)))
-        count = lambda c: F.length(rest) - F.length(F.replace(rest, c, F.lit("")))
-        left = F.when(i >= WINDOW, gain(count(F.substring(candidate, i - WINDOW + 1, F.lit(1))))).otherwise(0.0)
-        total = state["sum"] - left + gain(count(F.substring(candidate, i + 1, F.lit(1))))
-        return F.struct(total.alias("sum"), F.when(i >= WINDOW - 1, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(0), F.length(candidate) - 1), start, step, lambda s: s["least"])
+        def moved(window: Column) -> Column:
+            full = i >= WINDOW
+            shorter = F.when(full, _counted(window, F.substring(piece, i - WINDOW + 1, F.lit(1)), -1)).otherwise(window)
+            least = F.when(full, F.least(state["least"], window["sum"])).otherwise(state["least"])
+            return F.struct(shorter.alias("window"), least.alias("least"))
+
+        return let(_counted(state["window"], F.substring(piece, i, F.lit(1)), 1), moved)
+
+    nothing = F.struct(F.lit(NONE * (ord("z") - ord("+") + 1)).alias("counts"), F.lit(0.0).alias("sum"))
+    start = F.struct(nothing.alias("window"), F.lit(1e9).alias("least"))
+    least = F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, step, lambda s: s["least"])
     bits = math.log2(WINDOW) - least / WINDOW
-    mixed = F.regexp_like(candidate, F.lit("[0-9]")) & F.regexp_like(candidate, F.lit("[A-Za-z]"))
-    enough = F.when(F.regexp_like(candidate, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), LEAST_BITS["hex"]).otherwise(LEAST_BITS["mixed"])
-    return F.when(~mixed | F.regexp_like(candidate, F.lit(ALLOWED)), False).otherwise(bits >= enough)
+    mixed = F.regexp_like(piece, F.lit("[0-9]")) & F.regexp_like(piece, F.lit("[A-Za-z]"))
+    enough = F.when(F.regexp_like(piece, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), LEAST_BITS["hex"]).otherwise(LEAST_BITS["mixed"])
+    return F.when(mixed, bits >= enough).otherwise(False)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -90,7 +106,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     (exclusive) count code points.  Matches of one kind don't overlap; those of
     two kinds may.  An assigned value needs 8 characters; a shorter one is
     skipped with its whole match.  A null or empty text has no secrets.
-    Repeated rows are judged each for itself.
+    Repeated rows are judged each for itself; an empty table gives an empty one.
     """
     text = F.coalesce("text", F.lit(""))
     long_value = lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 8
