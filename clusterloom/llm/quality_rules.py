@@ -22,6 +22,9 @@ _SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 SAMPLE_ROWS = 2_000
+#: Times that each rule is run on the sample, and the least cost that such a run can tell from none.
+TIMINGS = 4
+LEAST_SECONDS = 1e-3
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -97,24 +100,39 @@ def further_rules() -> dict[str, Column]:
     }
 
 
+def _seconds(query: DataFrame) -> float:
+    """The shortest of several running times, which other work on the machine disturbs least."""
+    times = []
+    for _ in range(TIMINGS):
+        began = time.perf_counter()
+        query.first()
+        times.append(time.perf_counter() - began)
+    return min(times)
+
+
+def order_by_worth(rejected: Mapping[str, int], seconds: Mapping[str, float], fixed: float) -> list[str]:
+    """The rules' names by rejected texts per second, most first.
+
+    ``fixed`` is the time of a job that applies no rule; only what a rule takes
+    beyond it is the rule's own cost.  Rules that reject nothing come last, the
+    cheapest of them first.
+    """
+    cost = {name: max(taken - fixed, LEAST_SECONDS) for name, taken in seconds.items()}
+    return sorted(cost, key=lambda name: (-rejected[name] / cost[name], cost[name]))
+
+
 def cascade_order(documents: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The rules' names by rejected texts per second, most first, as measured on about ``sample_rows`` texts."""
     total = documents.count()
     if not total:
         return list(rules)
     sample = with_counts(documents.select("text").sample(min(1.0, sample_rows / total), seed=7)).where(~F.col("base_failed")).persist()
-    worth = {}
     try:
-        sample.count()
-        for name, rule in rules.items():
-            query = sample.agg(F.sum(rule.cast("int")))
-            query.first()
-            began = time.perf_counter()
-            rejected = query.first()[0] or 0
-            worth[name] = rejected / (time.perf_counter() - began)
+        found = sample.agg(*(F.count_if(rule).alias(name) for name, rule in rules.items())).first()
+        seconds = {name: _seconds(sample.agg(F.count_if(rule))) for name, rule in rules.items()}
+        return order_by_worth(found.asDict(), seconds, _seconds(sample.agg(F.count_if("base_failed"))))
     finally:
         sample.unpersist()
-    return sorted(rules, key=lambda name: -worth[name])
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
