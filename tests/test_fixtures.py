@@ -121,3 +121,12 @@ def test_many_models_match_separate_fits(spark):
     assert a.passes == a_alone.passes
     np.testing.assert_allclose(a.centroids, a_alone.centroids)
     np.testing.assert_allclose(b.centroids.ravel(), [2.0, 10.5, 12.0])
+
+
+def test_close_calls_far_from_the_origin(spark):
+    # Whole numbers near 10^8: their squares outgrow a double's precision, and many points lie midway between centroids.
+    x = np.random.default_rng(0).integers(0, 5, (400, 2)) + 1e8
+    seeds = np.array([[1.0, 1.0], [3.0, 1.0], [1.0, 3.0], [3.0, 3.0], [2.0, 2.0]]) + 1e8
+    engine, m = fit(spark, list(enumerate(x.tolist())), seeds, max_iter=0)
+    nearest = ((x[:, None] - seeds) ** 2).sum(-1).argmin(1)
+    assert engine.label_counts([m])[0].sizes.tolist() == np.bincount(nearest, minlength=5).tolist()
