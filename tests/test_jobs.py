@@ -1,13 +1,14 @@
 """The jobs over one point file: which points they use, what they leave on disk, and repeated runs."""
 
 import os
+from hashlib import md5
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clusterloom.operators.ranking import smallest_k
-from clusterloom.operators.seeding import seed_digest
+from clusterloom.operators.seeding import ID_CHUNK, draw_ids, seed_digest
 from clusterloom.plans import history_fits, jobs, lloyd, requests, sinks
 from clusterloom.sources import point_text
 from clusterloom.sources.tables import newest_version
@@ -112,3 +113,13 @@ def test_newest_version_replaces_earlier_output(spark, sf001, tmp_path):
     assert newest.endswith("v=1")
     read = read_keyed(spark, newest).select(*written.columns)
     assert read.count() == written.count() > 0 == read.exceptAll(written).count()
+
+
+def test_ids_are_drawn_without_sorting_their_range(spark):
+    top = 3 * ID_CHUNK + 5
+    drawn = draw_ids(spark.createDataFrame([("a", top, 9), ("b", 2, 2), ("c", 0, 0)], "g string, R bigint, k int"), ["g"], 42)
+    found = [(r["g"], r["point_id"]) for r in drawn.orderBy("g", "cluster_id").collect()]
+    want = lambda n, k: sorted(range(n), key=lambda i: md5(f"42:{i}".encode()).digest())[:k]
+    assert found == [("a", i) for i in want(top, 9)] + [("b", i) for i in want(2, 2)]
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan[plan.index("WindowGroupLimit"):]  # the ids that reach the sort were cut down before
