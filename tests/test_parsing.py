@@ -61,3 +61,10 @@ def test_run_log_lines(spark):
     df = spark.createDataFrame(rows, "host string, line_no bigint, line string, written_at timestamp")
     got = run_log.run_records(df).orderBy("line_no").collect()
     assert [(r["line_no"], r["passes"], r["seconds"]) for r in got] == [(1, 20, 11.5), (2, 0, 12.0)]
+
+
+def test_each_line_is_split_once(spark):
+    lines = spark.createDataFrame([("a_d2.csv", 1, "1, 2, 3", None)], "path string, line_no bigint, line string, landed_at timestamp")
+    parsed = point_text.classify_exact_width(point_text.parse_point_lines(lines))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
