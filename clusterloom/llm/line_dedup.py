@@ -29,6 +29,8 @@ STRIDE = 5
 RUN = PASSAGE - STRIDE**2 + 1
 _SPACE = " \t\r\f\u000b"
 _PLACE = (1 << 28) - 1
+#: The bits kept of the half of a window's hash that is counted; with the other half's 64 they still tell all windows apart.
+_COUNTED = (1 << 40) - 1
 #: Added to places that count words, which tells them from those that count lines.
 IN_WORDS = 1 << 29
 
@@ -40,14 +42,14 @@ def _full_lines(lines: Column) -> Column:
 
 
 def _windows(lines: Column) -> Column:
-    """128-bit hash and place of each window over the lines that are not blank; the place counts these lines only."""
+    """104-bit hash and place of each window over the lines that are not blank; the place counts these lines only."""
 
     def over(full: Column) -> Column:
         def window(i: Column) -> Column:
             near = [F.get(full, i + j)["line"] for j in range(WINDOW)]
             # Absent lines count as nulls, which xxhash64 skips; the number of lines tells short documents apart.
             n = F.least(F.size(full), F.lit(WINDOW))
-            return F.struct(F.xxhash64(n, *near).alias("h1"), F.xxhash64(*reversed(near), n).alias("h2"), i.alias("first"))
+            return F.struct(F.xxhash64(n, *near).bitwiseAND(_COUNTED).alias("h1"), F.xxhash64(*reversed(near), n).alias("h2"), i.alias("first"))
 
         starts = F.sequence(F.lit(0), F.greatest(F.size(full) - WINDOW, F.lit(0)))
         return F.when(F.size(full) > 0, F.transform(starts, window))
@@ -56,17 +58,17 @@ def _windows(lines: Column) -> Column:
 
 
 def _runs(text: Column) -> Column:
-    """128-bit hash and place of each chosen run of words; the place is marked by ``IN_WORDS``."""
+    """104-bit hash and place of each chosen run of words; the place is marked by ``IN_WORDS``."""
 
     def least(hashes: Column, step: int) -> Column:
         return F.transform(hashes, lambda h, i: F.least(h, *(F.get(hashes, i + step * j) for j in range(1, STRIDE))))
 
     def over(hashes: Column) -> Column:
         def run(i: Column) -> Column:
-            # Two halves of 64 bits; Column expressions copy a slice slowly, so the words are named one by one.
+            # Two halves; Column expressions copy a slice slowly, so the words are named one by one.
             half = RUN // 2 + 1
             return F.struct(
-                F.xxhash64(*(F.get(hashes, i + j) for j in range(half))).alias("h1"),
+                F.xxhash64(*(F.get(hashes, i + j) for j in range(half))).bitwiseAND(_COUNTED).alias("h1"),
                 F.xxhash64(*(F.get(hashes, i + j) for j in range(half - 1, RUN))).alias("h2"),
                 (i + IN_WORDS).alias("first"),
             )
@@ -77,9 +79,11 @@ def _runs(text: Column) -> Column:
         starts = F.transform(F.array_distinct(smallest), lambda x: x.bitwiseAND(_PLACE).cast("int"))
         return F.when(F.size(hashes) >= PASSAGE, F.transform(F.filter(starts, lambda i: i + RUN <= F.size(hashes)), run))
 
-    # A split at one plain character needs no regular expression.
-    for space in _SPACE[1:] + "\n":
-        text = F.replace(text, F.lit(space), F.lit(" "))
+    # A split at one plain character needs no regular expression.  Most texts hold no other space than " " and line ends.
+    plain = text
+    for space in _SPACE[1:]:
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    text = F.replace(F.when(text.rlike(f"[{_SPACE[1:]}]"), plain).otherwise(text), F.lit("\n"), F.lit(" "))
     return let(F.transform(F.array_remove(F.split(text, " "), ""), lambda w: F.xxhash64(w)), over)
 
 
@@ -89,6 +93,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     both = F.concat(F.coalesce(_windows(F.split("text", "\n")), none), F.coalesce(_runs(F.col("text")), none))
     windows = documents.select("doc_id", F.inline(both)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Both uses below start at once; either would compute what the other has not yet stored.
+        windows.count()
         # Most windows occur once.  Counting half of the hash finds the others; only they are compared in full and by place.
         repeated = with_group(windows, ["h1"], ["doc_id", "first"], {"n": F.count("*")}, "n > 1").drop("n")
         place = F.struct("doc_id", "first")

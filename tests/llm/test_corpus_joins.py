@@ -244,3 +244,18 @@ def test_url_filter_without_pages_or_rules(spark):
     rules = spark.createDataFrame([], "verdict string, host string, path string")
     assert [tuple(r) for r in url_filter.filter_urls(pages, rules).collect()] == [(1, "a.org", "/", None, "allow")]
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_windows_are_stored_before_two_stages_read_them(spark, monkeypatch):
+    stored = []
+    grouped = line_dedup.with_group
+
+    def look(rows, *rest):
+        plan = rows._jdf.queryExecution().withCachedData()
+        stored.append(plan.nodeName() == "InMemoryRelation" and plan.cacheBuilder().isCachedColumnBuffersLoaded())
+        return grouped(rows, *rest)
+
+    monkeypatch.setattr(line_dedup, "with_group", look)
+    docs = spark.createDataFrame([(1, "one\ntwo\nthree"), (2, "one\ntwo\nthree")], "doc_id bigint, text string")
+    assert line_dedup.repeated_passages(docs).count() == 1
+    assert stored[0]
