@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from clusterloom.plans import fits
+from clusterloom.plans.lloyd import FitOptions, LloydEngine, Model, prepare_points
 
 USABLE = """
 SELECT DISTINCT dataset, point_id, features, recorded_at FROM read_parquet('{path}')
@@ -101,3 +102,22 @@ def test_sweep_cells_match_direct_fits(spark, sf001):
         seeds = np.array([p[1][:d] for p in order[:k]])
         c, passes, converged = lloyd(x, seeds)
         assert (row["points"], row["passes"], row["converged"]) == (len(cell), passes, converged), (n, d, k, rep)
+
+
+def test_late_passes_share_jobs_and_stay_the_same(spark, monkeypatch):
+    """Slowly settling fits need far fewer jobs than passes, whether renumbered, bounded by id or narrower than the points."""
+    x = np.random.default_rng(5).integers(0, 1000, (6000, 4)).astype(float)
+    rows = [("made_up_d4", i, v.tolist()) for i, v in enumerate(x)]
+    points = spark.createDataFrame(rows, "dataset string, point_id bigint, features array<double>")
+    plain = Model("plain", "made_up_d4", x[:7], FitOptions())
+    renumbered = Model("renumbered", "made_up_d4", x[7:14], FitOptions(relabel=True))
+    part = Model("part", "made_up_d4", x[20:25, :3], FitOptions(max_iter=60), max_rows=5000, dims=3)
+    jobs = []
+    scan = LloydEngine._aggregate
+    monkeypatch.setattr(LloydEngine, "_aggregate", lambda self, *args: jobs.append(1) or scan(self, *args))
+    LloydEngine(spark, prepare_points(points)).fit([plain, renumbered, part])
+    for model, data, options in ((plain, x, {}), (renumbered, x, {"relabel": True}), (part, x[:5000, :3], {"cap": 60})):
+        centroids, passes, converged = lloyd(data, model.seeds.copy(), **options)
+        assert (model.passes, model.converged) == (passes, converged)
+        np.testing.assert_allclose(model.centroids, centroids, rtol=1e-9)
+    assert len(jobs) < max(plain.passes, renumbered.passes) / 2
