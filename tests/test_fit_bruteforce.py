@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from clusterloom.plans import fits
+from clusterloom.plans import fits, lloyd as lloyd_engine
 from clusterloom.plans.lloyd import FitOptions, LloydEngine, Model, prepare_points
 
 USABLE = """
@@ -121,3 +121,35 @@ def test_late_passes_share_jobs_and_stay_the_same(spark, monkeypatch):
         assert (model.passes, model.converged) == (passes, converged)
         np.testing.assert_allclose(model.centroids, centroids, rtol=1e-9)
     assert len(jobs) < max(plain.passes, renumbered.passes) / 2
+
+
+def test_many_models_need_no_job_per_pass(spark, monkeypatch):
+    """Each task takes its models to their ends; only sources too large for a task are fitted pass by pass."""
+    rng = np.random.default_rng(6)
+    data = {name: rng.integers(0, 1000, (n, 4)).astype(float) for name, n in (("made_up_a_d4", 3000), ("made_up_b_d4", 500), ("made_up_c_d4", 9000))}
+    rows = [(name, i, v.tolist()) for name, x in data.items() for i, v in enumerate(x)]
+    points = spark.createDataFrame(rows, "dataset string, point_id bigint, features array<double>")
+    a, b, c = data.values()
+    cases = [
+        (Model("plain", "made_up_a_d4", a[:7], FitOptions()), a, {}),
+        (Model("renumbered", "made_up_a_d4", a[7:12], FitOptions(relabel=True)), a, {"relabel": True}),
+        (Model("part", "made_up_b_d4", b[20:25, :3], FitOptions(max_iter=4), max_rows=300, dims=3), b[:300, :3], {"cap": 4}),
+        (Model("large", "made_up_c_d4", c[:3], FitOptions(max_iter=2)), c, {"cap": 2}),
+    ]
+    empty = Model("empty", "made_up_b_d4", np.array([b[0], b[0] + 1e6]), FitOptions(on_empty="error"))
+    absent = Model("absent", "made_up_d4", b[:2], FitOptions())
+    jobs = []
+    scan = LloydEngine._aggregate
+    monkeypatch.setattr(LloydEngine, "_aggregate", lambda self, models, *args: jobs.append([m.key for m in models]) or scan(self, models, *args))
+    monkeypatch.setattr(lloyd_engine, "FEW_NUMBERS", 0)
+    monkeypatch.setattr(lloyd_engine, "TASK_BYTES", 3000 * 7 * 8)
+    engine = LloydEngine(spark, prepare_points(points))
+    engine.fit([*(m for m, _, _ in cases), empty, absent])
+    assert jobs == [["large", "absent"], ["large"]]
+    engine.label_counts([m for m, _, _ in cases])
+    for model, x, options in cases:
+        centroids, passes, converged = lloyd(x, model.seeds.copy(), **options)
+        assert (model.passes, model.converged) == (passes, converged), model.key
+        np.testing.assert_allclose(model.centroids, centroids, rtol=1e-9)
+        assert model.sizes.tolist() == np.bincount(nearest(x, centroids), minlength=model.k).tolist()
+    assert (empty.failed, empty.passes) == ("empty_cluster", 0)
