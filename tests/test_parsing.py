@@ -1,6 +1,7 @@
 """Line rules of the point, seed and run-log formats on small made-up lines, odd ones included."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clusterloom.sources import point_text, run_log, seed_text
 
@@ -68,3 +69,21 @@ def test_each_line_is_split_once(spark):
     parsed = point_text.classify_exact_width(point_text.parse_point_lines(lines))
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_file_report_parses_lines_once(spark):
+    rows = [
+        ("a_d2.csv", 1, "7,1,2", 5), ("a_d2.csv", 1, "7,1,2", 3), ("a_d2.csv", 2, "7,3,4", 9), ("a_d2.csv", 3, "8,1,1", 4),
+        ("a_d2.csv", 4, " \t", 4), ("a_d2.csv", 5, "9,1", 4), ("a_d2.csv", 6, "id,x,y", 4),
+        ("b_d2.csv", 1, None, 1), ("b_d2.csv", 2, None, 2), ("b_d2.csv", None, "1,1,1", 2),
+        ("c.csv", 1, "1,1,1", None), (None, 1, "1,1,1", 1),
+    ]
+    lines = spark.createDataFrame(rows, "path string, line_no bigint, line string, at bigint")
+    report = point_text.point_file_report(lines.select("path", "line_no", "line", F.timestamp_seconds("at").alias("landed_at")))
+    got = report.select("*", F.unix_seconds("first_landed").alias("first"), F.unix_seconds("last_landed").alias("last"))
+    assert sorted(tuple(r) for r in got.drop("first_landed", "last_landed").collect()) == [
+        ("a_d2.csv", 2, 6, 1, 2, 3, 2, 1, 3, 9),
+        ("b_d2.csv", 2, 3, 0, 0, 3, 2, 1, 1, 2),
+        ("c.csv", None, 1, 0, 1, 0, 0, 0, None, None),
+    ]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
